@@ -120,7 +120,9 @@ def build_dimension(accepted: DataFrame, group: Sequence[str] = ()) -> DataFrame
     return latest.select(*group, "neo_reference_id", "__doc.*")
 
 
-def conform_checked(df: DataFrame, spec: Sequence[SpecColumn], preset: str) -> DataFrame:
+def conform_checked(
+    df: DataFrame, spec: Sequence[SpecColumn], preset: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Conform ``df`` to ``spec`` leniently and add ``problem``.
 
     ``problem`` names the first spec column whose non-null value does not
@@ -138,7 +140,61 @@ def conform_checked(df: DataFrame, spec: Sequence[SpecColumn], preset: str) -> D
         bad = c.isNotNull() & c.try_cast(spark_type_for(s.type, fields[src])).isNull()
         checks.append(F.when(bad, F.lit(f"{renamed(s.name, rx)}: not_convertible")))
     problem = F.coalesce(*checks) if checks else F.lit(None).cast("string")
-    return df.select(*conform_columns(df, spec, preset, strict=False), problem.alias("problem"))
+    return df.select(
+        *conform_columns(df, spec, preset, strict=False),
+        problem.alias("problem"),
+        *[quote(k) for k in keep],
+    )
+
+
+def with_date_parts(facts: DataFrame) -> DataFrame:
+    """Add ``approach_date`` and ``approach_time`` (HH:mm:ss) of the approach."""
+    return facts.withColumns(
+        {
+            "approach_date": date_part("approach_datetime"),
+            "approach_time": time_part("approach_datetime"),
+        }
+    )
+
+
+def with_count_per_date(facts: DataFrame, batch: Sequence[str] = ()) -> DataFrame:
+    """Add ``count_per_date``: facts with a non-null id on the same approach date.
+
+    ``batch`` columns scope the count (one batch per run when several are
+    processed together).  Counted before any join, repeats included.
+    """
+    if not batch:
+        return count_per_group(facts, "approach_date", OBJECT_KEY, "count_per_date")
+    key = F.struct(*[quote(b) for b in batch], F.col("approach_date"))
+    return count_per_group(facts, key, OBJECT_KEY, "count_per_date")
+
+
+def with_measures(objects: DataFrame) -> DataFrame:
+    """Add mean diameter (float32 inputs, double sum) and albedo to cleaned objects."""
+    dims = objects.withColumn(
+        "estimated_diameter_avg", midpoint("estimated_diameter_min", "estimated_diameter_max")
+    )
+    return dims.withColumn("albedo", albedo("estimated_diameter_avg", "absolute_magnitude_h"))
+
+
+def gold_columns(joined: DataFrame, gold_spec: Sequence[SpecColumn], keep: Sequence[str] = ()) -> DataFrame:
+    """Gold spec columns, typed and in position order, plus ``keep`` columns."""
+    return joined.select(
+        *conform_columns(joined, gold_spec, "last", strict=True), *[quote(k) for k in keep]
+    )
+
+
+def object_side(
+    objects: DataFrame, facts: DataFrame, gold_spec: Sequence[SpecColumn], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The object columns gold needs, with measures, keyed by id (plus ``keep``)."""
+    dims = with_measures(objects)
+    wanted = {s.name for s in gold_spec}
+    cols = [
+        c for c in dims.columns
+        if c == OBJECT_KEY or c in keep or (c in wanted and c not in facts.columns)
+    ]
+    return dims.select(*cols)
 
 
 def enrich(
@@ -151,18 +207,6 @@ def enrich(
     object.  The join is inner on the integer id: null or unknown ids drop.
     Output columns and types follow ``gold_spec`` in position order.
     """
-    facts = batch.withColumns(
-        {
-            "approach_date": date_part("approach_datetime"),
-            "approach_time": time_part("approach_datetime"),
-        }
-    )
-    facts = count_per_group(facts, "approach_date", "neo_reference_id", "count_per_date")
-    dims = objects.withColumn(
-        "estimated_diameter_avg", midpoint("estimated_diameter_min", "estimated_diameter_max")
-    )
-    dims = dims.withColumn("albedo", albedo("estimated_diameter_avg", "absolute_magnitude_h"))
-    wanted = {s.name for s in gold_spec}
-    dim_cols = [c for c in dims.columns if c in wanted and c not in facts.columns or c == OBJECT_KEY]
-    joined = facts.join(dims.select(*dim_cols), OBJECT_KEY, "inner")
-    return conform_table(joined, gold_spec, "last", strict=True)
+    facts = with_count_per_date(with_date_parts(batch))
+    joined = facts.join(object_side(objects, facts, gold_spec), OBJECT_KEY, "inner")
+    return gold_columns(joined, gold_spec)

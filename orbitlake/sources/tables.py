@@ -122,9 +122,14 @@ def list_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(labels)
 
 
-def latest_version(spark: SparkSession, root: str, before: str | None = None) -> str | None:
-    """Newest finished version label, optionally strictly before ``before``."""
-    labels = [v for v in list_versions(spark, root) if before is None or v < before]
+def latest_version(
+    spark: SparkSession, root: str, before: str | None = None, upto: str | None = None
+) -> str | None:
+    """Newest finished version label, optionally ``< before`` and ``<= upto``."""
+    labels = [
+        v for v in list_versions(spark, root)
+        if (before is None or v < before) and (upto is None or v <= upto)
+    ]
     return labels[-1] if labels else None
 
 
@@ -134,9 +139,10 @@ def read_latest(
     schema: T.StructType | str,
     before: str | None = None,
     fmt: str = "parquet",
+    upto: str | None = None,
 ) -> DataFrame:
     """The newest finished version of a rewritten table, or an empty frame."""
-    label = latest_version(spark, root, before)
+    label = latest_version(spark, root, before, upto)
     if label is None:
         s = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
         return spark.createDataFrame([], s)
