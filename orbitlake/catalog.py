@@ -22,23 +22,35 @@ from orbitlake.functions.dates import (
     year_of,
 )
 from orbitlake.functions.measures import albedo, count_matching, midpoint
+from orbitlake.operators import layout as lay
 from orbitlake.operators.columns import (
     cast_columns,
+    conform_columns,
     conform_table,
     insert_column,
     keep_columns,
     project_by_position,
     rename_by_pattern,
 )
+from orbitlake.operators.merge import merge_insert_new, merge_upsert
 from orbitlake.operators.nested import explode_records, flatten_structs, pick_fields
 from orbitlake.operators.relational import count_per_group, inner_join
-from orbitlake.plans import audits
+from orbitlake.plans import audits, cycle
+from orbitlake.plans.history import keep_first_batch, replay_history
+from orbitlake.sources.tables import (
+    count_files,
+    read_latest,
+    scan_batch,
+    scan_table,
+    write_table,
+)
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.specs import schema_spec_check as check_specs
 from orbitlake.plans.stages import build_dimension as dimension_of
 from orbitlake.plans.stages import build_fact as fact_of
 from orbitlake.plans.window import clean_objects, objects_as_of
 from orbitlake.plans.window import window_approaches as window_approaches_of
+from orbitlake.session import scratch_dir
 from orbitlake.sources import landed as src
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import (
@@ -433,3 +445,362 @@ def object_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def catch_up_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Windows to run from the first window start up to the latest run date."""
     return audits.catch_up_windows(Landed.load(spark, base_dir).runs)
+
+
+# ------------------------------------------------------ stored tables
+
+FEED_SLICE = ["entry_id", "response_id", "feed_date", "neo_reference_id", "landed_at"]
+
+
+def write_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows written with overwrite, append and ignore, then read back.
+
+    Every row comes back exactly twice; a final write in ``error`` mode
+    fails and changes nothing.
+    """
+    feed = Landed.load(spark, base_dir).feed.select(*FEED_SLICE)
+    path = scratch_dir(spark, "write_table")
+    write_table(feed, path, "overwrite", ["feed_date"])
+    write_table(feed, path, "append", ["feed_date"])
+    write_table(feed, path, "ignore", ["feed_date"])
+    try:
+        write_table(feed, path, "error", ["feed_date"])
+    except Exception as e:  # the table exists, so the write must fail
+        if "already exists" not in str(e).lower() and "PATH_ALREADY_EXISTS" not in str(e):
+            raise
+    else:
+        raise RuntimeError("error-mode write into an existing table did not fail")
+    return scan_table(spark, path, feed.schema).select(*FEED_SLICE)
+
+
+def scan_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed responses stored by start date and read back with their schema."""
+    responses = Landed.load(spark, base_dir).responses
+    path = scratch_dir(spark, "scan_table")
+    write_table(responses, path, "overwrite", ["start_date"])
+    return scan_table(spark, path, responses.schema).select(*responses.columns)
+
+
+BATCH_COLUMNS = [
+    "neo_reference_id",
+    "epoch_date_close_approach",
+    "approach_datetime",
+    "relative_velocity__kilometers_per_hour",
+    "miss_distance__kilometers",
+    "extraction_date",
+]
+
+
+def scan_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first run's batch read back from the stored facts of all runs."""
+    landed = Landed.load(spark, base_dir)
+    facts = all_facts(landed, carry=())
+    path = scratch_dir(spark, "scan_batch")
+    write_table(facts.sortWithinPartitions("extraction_date"), path, "overwrite", ["year", "month", "week"])
+    stored = scan_table(spark, path, facts.schema)
+    return scan_batch(stored, first_run(landed).run_date).select(*BATCH_COLUMNS)
+
+
+def facts_of_run(landed: Landed, run_id: int) -> DataFrame:
+    e = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run_id)
+    return fact_of(e)
+
+
+def merge_insert_new_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run's facts merged insert-only into all earlier runs' facts."""
+    landed = Landed.load(spark, base_dir)
+    r = last_run(landed)
+    runs = landed.runs.where(F.col("run_id") < r.run_id)
+    target = fact_of(run_entries(landed.feed, landed.responses, runs))
+    path = scratch_dir(spark, "merge_insert_new")
+    parts = ["year", "month", "week"]
+    write_table(target, path, "overwrite", parts)
+    merge_insert_new(spark, facts_of_run(landed, r.run_id), path, cycle.FACT_KEYS, parts)
+    return scan_table(spark, path, target.schema).select(*BATCH_COLUMNS)
+
+
+UPSERT_COLUMNS = [
+    "neo_reference_id",
+    "name",
+    "absolute_magnitude_h",
+    "estimated_diameter__kilometers__estimated_diameter_min",
+    "estimated_diameter__kilometers__estimated_diameter_max",
+    "approaches_to_earth",
+]
+
+
+def merge_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run's objects upserted into the first run's objects."""
+    landed = Landed.load(spark, base_dir)
+    a, b = first_run(landed), last_run(landed)
+    dims = {
+        r.run_id: dimension_of(accepted_documents(landed.lookups.where(F.col("run_id") == r.run_id)))
+        for r in (a, b)
+    }
+    root = scratch_dir(spark, "merge_upsert")
+    merge_upsert(spark, dims[a.run_id], root, ["neo_reference_id"], "0001")
+    merge_upsert(spark, dims[b.run_id], root, ["neo_reference_id"], "0002")
+    return read_latest(spark, root, dims[a.run_id].schema).select(*UPSERT_COLUMNS)
+
+
+def merge_bootstrap_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both merges of the first run into absent targets: the source as it is."""
+    landed = Landed.load(spark, base_dir)
+    r = first_run(landed)
+    root = scratch_dir(spark, "merge_bootstrap")
+    facts = facts_of_run(landed, r.run_id)
+    merge_insert_new(spark, facts, f"{root}/facts", cycle.FACT_KEYS, ["year", "month", "week"])
+    dims = dimension_of(accepted_documents(landed.lookups.where(F.col("run_id") == r.run_id)))
+    merge_upsert(spark, dims, f"{root}/objects", ["neo_reference_id"], "0001")
+    return scan_table(spark, f"{root}/facts", facts.schema).select(
+        "neo_reference_id", "epoch_date_close_approach", "approach_datetime", "year", "month", "week",
+        "extraction_date",
+    )
+
+
+def stored_facts(spark: SparkSession, landed: Landed, name: str) -> tuple[str, DataFrame]:
+    facts = all_facts(landed, carry=())
+    path = scratch_dir(spark, name)
+    write_table(facts, path, "overwrite", ["year", "month", "week"])
+    return path, facts
+
+
+def cluster_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All facts rewritten clustered by batch stamp within their partitions."""
+    landed = Landed.load(spark, base_dir)
+    path, facts = stored_facts(spark, landed, "cluster_source")
+    out = lay.cluster_table(
+        spark, path, scratch_dir(spark, "cluster_table"), "extraction_date", ["year", "month", "week"], facts.schema
+    )
+    return out.select("neo_reference_id", "approach_datetime", "year", "month", "week", "extraction_date")
+
+
+def compact_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows stored as many small files, compacted into fewer larger ones."""
+    feed = Landed.load(spark, base_dir).feed.select(*FEED_SLICE)
+    small = scratch_dir(spark, "compact_source")
+    # a small-file layout: at most four rows per file in each date folder
+    write_table(feed, small, "overwrite", ["feed_date"], max_records_per_file=4)
+    out = lay.compact_table(spark, small, scratch_dir(spark, "compact_table"), ["feed_date"], schema=feed.schema)
+    return out.select(*FEED_SLICE)
+
+
+def zorder_by_columns_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All facts z-ordered by approach time and velocity; one row per file
+    with its row count and the value ranges it covers."""
+    landed = Landed.load(spark, base_dir)
+    path, facts = stored_facts(spark, landed, "zorder_source")
+    cols = ["epoch_date_close_approach", "relative_velocity__kilometers_per_hour"]
+    src_df = scan_table(spark, path, facts.schema).withColumn(
+        "relative_velocity__kilometers_per_hour",
+        F.col("relative_velocity__kilometers_per_hour").try_cast("double"),
+    )
+    typed = scratch_dir(spark, "zorder_typed")
+    write_table(src_df, typed, "overwrite")
+    out = lay.zorder_table(spark, typed, scratch_dir(spark, "zorder_table"), cols, bits=4, schema=src_df.schema)
+    return lay.file_ranges(out, cols)
+
+
+def clustering_bounds_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen approximate quantile bounds of approach epoch milliseconds."""
+    r = records(Landed.load(spark, base_dir))
+    return lay.clustering_bounds(r.select("epoch_date_close_approach"), "epoch_date_close_approach", 16)
+
+
+# ------------------------------------------------ pipeline and history
+
+
+def seeded_layout(spark: SparkSession, landed: Landed, upto_run: Row | None, name: str) -> cycle.Layout:
+    """A state folder holding the tables as left by runs up to ``upto_run``."""
+    layout = cycle.Layout(scratch_dir(spark, name))
+    if upto_run is not None:
+        cycle.write_history(spark, replay_history(landed, upto_run.run_id), layout, upto_run.run_date)
+    return layout
+
+
+def previous_and_last(landed: Landed) -> tuple[Row | None, Row]:
+    runs = succeeded_runs(landed)
+    if not runs:
+        raise ValueError("no succeeded run in the run log")
+    return (runs[-2] if len(runs) > 1 else None), runs[-1]
+
+
+def bronze_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run loaded into bronze on top of all earlier runs."""
+    landed = Landed.load(spark, base_dir)
+    prev, last = previous_and_last(landed)
+    layout = seeded_layout(spark, landed, prev, "bronze_load")
+    return cycle.bronze_load(spark, landed, layout, last)
+
+
+def silver_clean_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run cleaned into silver on top of all earlier runs."""
+    landed = Landed.load(spark, base_dir)
+    prev, last = previous_and_last(landed)
+    layout = seeded_layout(spark, landed, prev, "silver_clean")
+    cycle.bronze_load(spark, landed, layout, last)
+    return cycle.silver_clean(spark, landed, layout, last)
+
+
+def gold_enrich_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest run enriched into gold on top of all earlier runs."""
+    landed = Landed.load(spark, base_dir)
+    prev, last = previous_and_last(landed)
+    layout = seeded_layout(spark, landed, prev, "gold_enrich")
+    cycle.bronze_load(spark, landed, layout, last)
+    cycle.silver_clean(spark, landed, layout, last)
+    return cycle.gold_enrich(spark, landed, layout, last)
+
+
+def incremental_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One full cycle for the latest run date; returns the cursor after it."""
+    landed = Landed.load(spark, base_dir)
+    prev, last = previous_and_last(landed)
+    layout = seeded_layout(spark, landed, prev, "incremental_run")
+    return cycle.incremental_run(spark, landed, layout, last.run_date)
+
+
+def history_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold after every succeeded run, computed in one set-based plan."""
+    return replay_history(Landed.load(spark, base_dir)).gold
+
+
+def restart_after_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold rows of the stopped window's cycle, stopped after its bronze fact
+    write and run again with the same run date."""
+    landed = Landed.load(spark, base_dir)
+    stopped = landed.runs.where(F.col("status") == "stopped").orderBy("run_id").select(
+        "run_id", "window_start").limit(1).collect()
+    runs = succeeded_runs(landed)
+    if stopped:
+        target = [r for r in runs if r.window_start == stopped[0].window_start][0]
+    else:
+        target = runs[-1]
+    earlier = [r for r in runs if r.run_id < target.run_id]
+    prev = earlier[-1] if earlier else None
+    layout = seeded_layout(spark, landed, prev, "restart_after_stop")
+    try:
+        cycle.incremental_run(spark, landed, layout, target.run_date, stop_after="bronze_fact")
+    except cycle.CycleStopped:
+        pass
+    cycle.incremental_run(spark, landed, layout, target.run_date)
+    before = replay_history(landed, prev.run_id).gold if prev else None
+    after = scan_table(spark, layout.gold, replay_history(landed, target.run_id).gold.schema)
+    return after if before is None else after.exceptAll(before)
+
+
+def maintenance_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every table of every layer after the full history, compacted and reported."""
+    landed = Landed.load(spark, base_dir)
+    history = replay_history(landed)
+    layout = cycle.Layout(scratch_dir(spark, "maintenance"))
+    runs = succeeded_runs(landed)
+    label = cycle._label(runs[-1].run_date)
+    parts = ["year", "month", "week"]
+    stored = {
+        ("bronze", "close_approach_data"): (history.bronze_fact, layout.bronze_fact, parts),
+        ("bronze", "asteroid_data"): (history.bronze_objects, f"{layout.bronze_objects}/v={label}", []),
+        ("silver", "close_approach_data"): (history.silver_fact, layout.silver_fact, parts),
+        ("silver", "asteroid_data"): (history.silver_objects, f"{layout.silver_objects}/v={label}", []),
+        ("gold", "near_earth_approaches"): (history.gold, layout.gold, parts),
+    }
+    rows = []
+    compacted = scratch_dir(spark, "maintenance_compacted")
+    for (layer, table), (df, path, p) in stored.items():
+        write_table(df, path, "overwrite", p)
+        before_rows, before_files = scan_table(spark, path, df.schema).count(), count_files(spark, path)
+        target = f"{compacted}/{layer}/{table}"
+        out = lay.compact_table(spark, path, target, p, schema=df.schema)
+        rows.append((layer, table, before_rows, out.count(), before_files, count_files(spark, target)))
+    return spark.createDataFrame(
+        rows,
+        "layer string, table_name string, rows_before bigint, rows_after bigint, "
+        "files_before bigint, files_after bigint",
+    )
+
+
+def next_window_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next window for the latest run date from the cursor of earlier runs."""
+    runs = Landed.load(spark, base_dir).runs
+    d = runs.agg(F.max("run_date")).first()[0]
+    cursor = runs.where((F.col("status") == "succeeded") & (F.col("run_date") < F.lit(d))).select(
+        "dataset", "window_start", "window_end", "run_date"
+    )
+    return cycle.next_window(cursor, d)
+
+
+def advance_cursor_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cursor after recording every succeeded run's window, from empty."""
+    runs = Landed.load(spark, base_dir).runs
+    finished = runs.where(F.col("status") == "succeeded").select(
+        "dataset", "window_start", "window_end", "run_date"
+    )
+    empty = spark.createDataFrame([], cycle.CURSOR_SCHEMA)
+    return cycle.advance_cursor(empty, finished)
+
+
+def first_seen_facts(landed: Landed) -> DataFrame:
+    """Facts of all succeeded runs, cleaned leniently, first run per key kept.
+
+    Key: approach time and integer id; rows with a null key stay from every
+    run.
+    """
+    spec = load_spec(landed.specs, FACT_TABLE)
+    facts = all_facts(landed, carry=["run_id"])
+    cleaned = facts.select(*conform_columns(facts, spec, rename_preset(FACT_TABLE)), "run_id")
+    return keep_first_batch(cleaned, cycle.FACT_KEYS, "run_id").drop("run_id")
+
+
+def fact_first_seen_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned facts after all runs: each approach as first extracted."""
+    return first_seen_facts(Landed.load(spark, base_dir))
+
+
+def daily_approach_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approaches and distinct objects per approach date over the history."""
+    facts = first_seen_facts(Landed.load(spark, base_dir))
+    return facts.groupBy(date_part("approach_datetime").alias("approach_date")).agg(
+        F.count(F.lit(1)).alias("approaches"),
+        F.count_distinct("neo_reference_id").alias("objects"),
+    )
+
+
+def orphan_approaches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts gold drops: null or bad id, or no object document known yet."""
+    landed = Landed.load(spark, base_dir)
+    facts = all_facts(landed, carry=["run_id"])
+    ok = landed.runs.where(F.col("status") == "succeeded").select("run_id")
+    docs = accepted_documents(landed.lookups.join(ok, "run_id", "left_semi"))
+    first_doc = docs.groupBy(F.col("doc.neo_reference_id").try_cast("int").alias("__id")).agg(
+        F.min("run_id").alias("__first_doc_run")
+    )
+    with_id = facts.withColumn("__id", F.col("neo_reference_id").try_cast("int"))
+    joined = with_id.join(first_doc, "__id", "left")
+    reason = (
+        F.when(F.col("neo_reference_id").isNull(), "null_id")
+        .when(F.col("__id").isNull(), "bad_id")
+        .when(F.col("__first_doc_run").isNull() | (F.col("__first_doc_run") > F.col("run_id")), "no_object")
+    )
+    return joined.select("run_id", "neo_reference_id", "approach_datetime", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )
+
+
+def gold_dimension_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold rows whose stored magnitude or Earth approaches differ from now."""
+    landed = Landed.load(spark, base_dir)
+    gold = replay_history(landed).gold
+    current = dimension_latest_of(landed).select(
+        "neo_reference_id",
+        F.col("absolute_magnitude_h").alias("current_magnitude"),
+        F.col("approaches_to_earth").alias("current_earth_approaches"),
+    )
+    j = gold.join(current, "neo_reference_id")
+    differs = ~F.col("absolute_magnitude_h").eqNullSafe(F.col("current_magnitude")) | ~F.col(
+        "approaches_to_earth"
+    ).eqNullSafe(F.col("current_earth_approaches"))
+    return j.where(differs).select(
+        "neo_reference_id", "approach_date",
+        F.col("absolute_magnitude_h").alias("gold_magnitude"), "current_magnitude",
+        F.col("approaches_to_earth").alias("gold_earth_approaches"), "current_earth_approaches",
+    )

@@ -125,9 +125,7 @@ def merge_insert_new(
     else:
         new = source
         mode = "overwrite"
-    if sort_by:
-        new = new.sortWithinPartitions(*[quote(c) for c in sort_by])
-    write_table(new, path, mode, parts, fmt)
+    write_table(new, path, mode, parts, fmt, sort_by=[quote(c) for c in sort_by])
     return new
 
 

@@ -315,10 +315,8 @@ def write_history(spark: SparkSession, history: History, layout: Layout, run_dat
     """Store a computed history in the cycle's layout, as of ``run_date``."""
     label = _label(run_date)
     for df, path in ((history.bronze_fact, layout.bronze_fact), (history.silver_fact, layout.silver_fact)):
-        write_table(
-            df.repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS, STAMP), path, "overwrite", PARTITIONS
-        )
-    write_table(history.gold.repartition(*PARTITIONS), layout.gold, "overwrite", PARTITIONS)
+        write_table(df, path, "overwrite", PARTITIONS, sort_by=[STAMP])
+    write_table(history.gold, layout.gold, "overwrite", PARTITIONS)
     write_table(history.bronze_objects, version_path(layout.bronze_objects, label), "overwrite")
     write_table(history.silver_objects, version_path(layout.silver_objects, label), "overwrite")
     write_table(history.cursor, layout.cursor, "overwrite")

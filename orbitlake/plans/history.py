@@ -45,6 +45,7 @@ from orbitlake.plans.stages import (
     with_count_per_date,
     with_date_parts,
 )
+from orbitlake.session import checkpoint_root
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import parse_documents
 
@@ -119,8 +120,22 @@ def run_keys(entries: DataFrame) -> DataFrame:
     )
 
 
-def replay_history(landed: Landed, upto_run_id: int | None = None) -> History:
-    """End state after every succeeded run (up to ``upto_run_id``), in run order."""
+def replay_history(
+    landed: Landed, upto_run_id: int | None = None, materialize: bool = True
+) -> History:
+    """End state after every succeeded run (up to ``upto_run_id``), in run order.
+
+    With ``materialize`` the bronze and silver facts are checkpointed to the
+    session's shared checkpoint folder as they are computed: later steps
+    read them back instead of re-deriving them from the landed feed, and
+    the lineage a lost executor would replay stays short.
+    """
+    def cut(df: DataFrame) -> DataFrame:
+        if not materialize:
+            return df
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+
     runs = landed.runs.where(F.col("status") == "succeeded")
     if upto_run_id is not None:
         runs = runs.where(F.col("run_id") <= F.lit(upto_run_id))
@@ -128,7 +143,7 @@ def replay_history(landed: Landed, upto_run_id: int | None = None) -> History:
     facts = build_fact(entries, carry=["run_id"])
 
     # bronze facts: first run per (approach time, id text)
-    bronze = keep_first_batch(facts, FACT_KEYS, "run_id")
+    bronze = cut(keep_first_batch(facts, FACT_KEYS, "run_id"))
 
     # answers each run fetched for its keys; accepted ones become versions
     fetched = landed.lookups.join(run_keys(entries), ["run_id", "requested_id"], "left_semi")
@@ -136,14 +151,16 @@ def replay_history(landed: Landed, upto_run_id: int | None = None) -> History:
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "lookup_id", "run_id", "requested_id", "http_status", "reason"
     )
-    by_run = build_dimension(parsed.where(F.col("reason").isNull()), group=["run_id"])
+    by_run = cut(build_dimension(parsed.where(F.col("reason").isNull()), group=["run_id"]))
     bronze_objects = latest_per_key(by_run, OBJECT_KEY, ["run_id"], [c for c in OBJECT_COLUMNS if c != OBJECT_KEY])
 
     # silver facts: clean, quarantine what does not convert, first batch per int key
     fact_spec = load_spec(landed.specs, FACT_TABLE)
     checked = conform_checked(bronze, fact_spec, rename_preset(FACT_TABLE), keep=["run_id"])
     quarantine = checked.where(F.col("problem").isNotNull())
-    silver = keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
+    silver = cut(
+        keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
+    )
 
     object_spec = load_spec(landed.specs, OBJECT_TABLE)
     versions = object_versions(by_run, object_spec)

@@ -62,16 +62,30 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
+    rebalance: bool = True,
+    max_records_per_file: int | None = None,
+    sort_by: Sequence[str] = (),
 ) -> None:
     """Write ``df`` to a table folder.
 
     ``overwrite`` replaces the contents, ``append`` adds rows, ``error``
     fails when the table exists and ``ignore`` leaves an existing table as
-    it is.  ``partition_by`` gives one folder level per column.
+    it is.  ``partition_by`` gives one folder level per column; rows are
+    then rebalanced by the partition values first (adaptive execution splits
+    a value too large for one task), so each folder gets few files instead
+    of one per task.  ``sort_by`` orders rows within each file, so its
+    min/max statistics are tight.  ``max_records_per_file`` caps file size
+    in rows.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     w = df.write.mode(mode).format(fmt)
+    if max_records_per_file:
+        w = w.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
@@ -86,9 +100,11 @@ def scan_table(
     with its declared type (partition values are otherwise inferred).
     """
     r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    return r.load(path)
+    if schema is None:
+        return r.load(path)
+    s = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    # partition columns come back last; restore the declared order
+    return r.schema(s).load(path).select(*[F.col(f"`{n}`") for n in s.names])
 
 
 def scan_batch(df: DataFrame, run_date, stamp: str = "extraction_date") -> DataFrame:
