@@ -51,6 +51,7 @@ from orbitlake.plans.stages import build_fact as fact_of
 from orbitlake.plans.window import clean_objects, objects_as_of
 from orbitlake.plans.window import window_approaches as window_approaches_of
 from orbitlake.session import scratch_dir
+from orbitlake.streaming import drivers as streams
 from orbitlake.sources import landed as src
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import (
@@ -804,3 +805,63 @@ def gold_dimension_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("absolute_magnitude_h").alias("gold_magnitude"), "current_magnitude",
         F.col("approaches_to_earth").alias("gold_earth_approaches"), "current_earth_approaches",
     )
+
+
+# --------------------------------------------------------------- streams
+
+
+def landed_glob(base_dir: str, name: str) -> str:
+    """Stream source path of one landed table.
+
+    File streams watch a folder; a one-character class makes the table's
+    file a glob so its parent folder is watched for that name only.
+    """
+    return f"{base_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def stream_feed_bronze_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze facts merged from the landed feed read as a stream."""
+    landed = Landed.load(spark, base_dir)
+    root = scratch_dir(spark, "stream_feed_bronze")
+    out = streams.stream_feed_bronze(
+        spark, landed_glob(base_dir, "neo_feed"), landed, f"{root}/bronze", f"{root}/_checkpoint"
+    )
+    return out.select(
+        "neo_reference_id", "approach_datetime", "relative_velocity__kilometers_per_hour",
+        "miss_distance__kilometers", "year", "month", "week", "extraction_date",
+    )
+
+
+def stream_lookup_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Object table upserted from lookup answers read as a stream."""
+    landed = Landed.load(spark, base_dir)
+    root = scratch_dir(spark, "stream_lookup_upsert")
+    out = streams.stream_lookup_upsert(
+        spark, landed_glob(base_dir, "neo_lookups"), landed.lookups.schema,
+        f"{root}/objects", f"{root}/quarantine", f"{root}/_checkpoint",
+    )
+    return out.select(
+        "neo_reference_id", "name", "nasa_jpl_url", "is_potentially_hazardous_asteroid",
+        "absolute_magnitude_h", "estimated_diameter__kilometers__estimated_diameter_min",
+        "estimated_diameter__kilometers__estimated_diameter_max", "approaches_to_earth",
+    )
+
+
+def stream_gold_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold driven by a stream of finished runs."""
+    landed = Landed.load(spark, base_dir)
+    root = scratch_dir(spark, "stream_gold_batches")
+    out = streams.stream_gold_batches(
+        spark, landed_glob(base_dir, "extract_runs"), landed, cycle.Layout(f"{root}/state"),
+        f"{root}/_checkpoint",
+    )
+    return out.select("neo_reference_id", "approach_date", "albedo", "count_per_date", "relative_velocity")
+
+
+def stream_daily_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running count of listed approaches per approach date, from a stream."""
+    landed = Landed.load(spark, base_dir)
+    root = scratch_dir(spark, "stream_daily_counts")
+    return streams.stream_daily_counts(
+        spark, landed_glob(base_dir, "neo_feed"), landed, f"{root}/counts", f"{root}/_checkpoint"
+    )

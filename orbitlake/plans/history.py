@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake.operators.columns import conform_columns, conform_table, quote
+from orbitlake.operators.merge import insert_new
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.stages import (
     DATASET,
@@ -120,10 +121,30 @@ def run_keys(entries: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class Base:
+    """Stored state a replay continues from (tables left by earlier runs)."""
+
+    bronze_fact: DataFrame
+    bronze_objects: DataFrame
+    silver_fact: DataFrame
+    silver_objects: DataFrame
+    gold: DataFrame
+    last_run_id: int
+
+
 def replay_history(
-    landed: Landed, upto_run_id: int | None = None, materialize: bool = True
+    landed: Landed,
+    upto_run_id: int | None = None,
+    materialize: bool = True,
+    base: Base | None = None,
 ) -> History:
-    """End state after every succeeded run (up to ``upto_run_id``), in run order.
+    """State after every succeeded run (up to ``upto_run_id``), in run order.
+
+    From empty tables by default.  With ``base`` the replay continues from
+    stored tables: only runs after ``base.last_run_id`` are taken, and the
+    fact and gold frames of the result hold just the rows those runs insert
+    (append them), while the object frames are the new full contents.
 
     With ``materialize`` the bronze and silver facts are checkpointed to the
     session's shared checkpoint folder as they are computed: later steps
@@ -139,11 +160,16 @@ def replay_history(
     runs = landed.runs.where(F.col("status") == "succeeded")
     if upto_run_id is not None:
         runs = runs.where(F.col("run_id") <= F.lit(upto_run_id))
+    if base is not None:
+        runs = runs.where(F.col("run_id") > F.lit(base.last_run_id))
     entries = run_entries(landed.feed, landed.responses, runs, statuses=None)
     facts = build_fact(entries, carry=["run_id"])
 
-    # bronze facts: first run per (approach time, id text)
-    bronze = cut(keep_first_batch(facts, FACT_KEYS, "run_id"))
+    # bronze facts: first run per (approach time, id text), not yet stored
+    bronze = keep_first_batch(facts, FACT_KEYS, "run_id")
+    if base is not None:
+        bronze = insert_new(base.bronze_fact, bronze, FACT_KEYS)
+    bronze = cut(bronze)
 
     # answers each run fetched for its keys; accepted ones become versions
     fetched = landed.lookups.join(run_keys(entries), ["run_id", "requested_id"], "left_semi")
@@ -152,18 +178,28 @@ def replay_history(
         "lookup_id", "run_id", "requested_id", "http_status", "reason"
     )
     by_run = cut(build_dimension(parsed.where(F.col("reason").isNull()), group=["run_id"]))
-    bronze_objects = latest_per_key(by_run, OBJECT_KEY, ["run_id"], [c for c in OBJECT_COLUMNS if c != OBJECT_KEY])
+    values = [c for c in OBJECT_COLUMNS if c != OBJECT_KEY]
+    all_versions = by_run
+    if base is not None:
+        stored = base.bronze_objects.select(F.lit(-1).cast("bigint").alias("run_id"), *OBJECT_COLUMNS)
+        all_versions = stored.unionByName(by_run)
+    bronze_objects = latest_per_key(all_versions, OBJECT_KEY, ["run_id"], values)
 
     # silver facts: clean, quarantine what does not convert, first batch per int key
     fact_spec = load_spec(landed.specs, FACT_TABLE)
     checked = conform_checked(bronze, fact_spec, rename_preset(FACT_TABLE), keep=["run_id"])
     quarantine = checked.where(F.col("problem").isNotNull())
-    silver = cut(
-        keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
-    )
+    silver = keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
+    if base is not None:
+        silver = insert_new(base.silver_fact, silver, FACT_KEYS)
+    silver = cut(silver)
 
     object_spec = load_spec(landed.specs, OBJECT_TABLE)
     versions = object_versions(by_run, object_spec)
+    if base is not None:
+        versions = base.silver_objects.select(
+            *versions.columns[:-1], F.lit(-1).cast("bigint").alias("version_run")
+        ).unionByName(versions)
     silver_objects = conform_table(bronze_objects, object_spec, rename_preset(OBJECT_TABLE))
 
     # gold: each batch with the objects as of its run, first batch per (date, id)
@@ -174,6 +210,8 @@ def replay_history(
     joined = batch.join(asof, [OBJECT_KEY, "run_id"]).join(dims, [OBJECT_KEY, "version_run"])
     gold_rows = gold_columns(joined, gold_spec, keep=["run_id"])
     gold = keep_first_batch(gold_rows, GOLD_KEYS, "run_id").drop("run_id")
+    if base is not None:
+        gold = insert_new(base.gold, gold, GOLD_KEYS)
 
     cursor = runs.select("dataset", "window_start", "window_end", "run_date")
     return History(
