@@ -46,7 +46,7 @@ from orbitlake.plans.stages import (
     with_count_per_date,
     with_date_parts,
 )
-from orbitlake.session import checkpoint_root
+from orbitlake.session import materialize as materialize_table
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import parse_documents
 
@@ -146,16 +146,14 @@ def replay_history(
     fact and gold frames of the result hold just the rows those runs insert
     (append them), while the object frames are the new full contents.
 
-    With ``materialize`` the bronze and silver facts are checkpointed to the
-    session's shared checkpoint folder as they are computed: later steps
-    read them back instead of re-deriving them from the landed feed, and
-    the lineage a lost executor would replay stays short.
+    With ``materialize`` the bronze facts, the per-run objects and the
+    silver facts are written to the session's shared checkpoint folder as
+    they are computed: later steps read them back instead of re-deriving
+    them from the landed feed, and the lineage a lost executor would
+    replay stays short.
     """
     def cut(df: DataFrame) -> DataFrame:
-        if not materialize:
-            return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialize_table(df, "history") if materialize else df
 
     runs = landed.runs.where(F.col("status") == "succeeded")
     if upto_run_id is not None:

@@ -31,3 +31,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage (a lost executor replays from these files, not from
+    the sources) and gives later stages a plain scan with real size
+    statistics, which adaptive execution uses to pick join strategies.  One
+    computation, unlike an RDD checkpoint, which computes its input twice
+    unless it is also cached.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
