@@ -63,7 +63,7 @@ def rename_pattern(preset: str, sep: str = PATH_SEP) -> str:
     if preset == "first":
         return rf"^(?:(?!{s}).)+"
     if preset == "last":
-        return rf"(?:(?!{s}).)+$"
+        return rf"(?:^|(?<={s}))(?:(?!{s}).)+$"
     raise ValueError(f"unknown rename preset {preset!r}; use 'first' or 'last'")
 
 

@@ -279,3 +279,55 @@ def catch_up_windows(runs: DataFrame, days: int = 7) -> DataFrame:
         "window_start",
         F.date_add("window_start", days).alias("window_end"),
     )
+
+
+# Reference SQL (DuckDB dialect, landed tables as views under their names)
+# stating what the audits above return; tests compare the two.
+
+LANDING_DELAYS_SQL = """
+select response_id, run_id, page,
+       cast(floor(date_diff('microsecond', requested_at, landed_at) / 1000000) as bigint) as delay_seconds
+from feed_responses
+where date_diff('microsecond', requested_at, landed_at) > 3600000000
+"""
+
+FEED_PAGE_AUDIT_SQL = """
+select r.response_id, r.run_id, r.page, r.element_count,
+       cast(coalesce(f.n, 0) as bigint) as landed_entries,
+       (r.element_count is null or r.element_count <> coalesce(f.n, 0)) as mismatch
+from feed_responses r
+left join (select response_id, count(*) as n from neo_feed group by response_id) f using (response_id)
+where r.http_status = 200
+"""
+
+WINDOW_COVERAGE_SQL = """
+with per_run as (
+    select run_id, count(distinct page) = max(page_count) as run_complete
+    from feed_responses
+    where http_status = 200 and page between 1 and page_count
+    group by run_id
+)
+select window_start, window_end, count(*) as runs,
+       count(*) filter (where status = 'failed') as failed,
+       count(*) filter (where status = 'stopped') as stopped,
+       coalesce(bool_or(run_complete), false) as complete
+from extract_runs left join per_run using (run_id)
+group by window_start, window_end
+"""
+
+ID_TEXT_ANOMALIES_SQL = """
+with counted as (
+    select neo_reference_id as t, count(*) as n from neo_feed group by neo_reference_id
+), checked as (
+    select t, n,
+           case
+               when t is null then 'null'
+               when regexp_replace(t, '^\\s+|\\s+$', '', 'g') <> t
+                    and regexp_full_match(regexp_replace(t, '^\\s+|\\s+$', '', 'g'), '[0-9]+') then 'space'
+               when not regexp_full_match(t, '[0-9]+') then 'not_integer'
+               when not coalesce(try_cast(t as hugeint) <= 2147483647, false) then 'out_of_range'
+           end as problem
+    from counted
+)
+select t as id_text, cast(n as bigint) as rows, problem from checked where problem is not null
+"""

@@ -297,6 +297,12 @@ def incremental_run(
     data.  The cursor advances only after bronze, silver and gold succeed.
     """
     cursor = read_cursor(spark, layout)
+    done = cursor.where(
+        (F.col("dataset") == DATASET) & (F.col("run_date") == F.lit(run_date).cast("date"))
+    ).limit(1)
+    if done.count() > 0:
+        # the cycle of this run date already finished: replaying it is a no-op
+        return cursor
     window = next_window(cursor, run_date).where(F.col("dataset") == DATASET).first()
     run = find_run(landed, run_date, window.window_start)
     bronze_load(spark, landed, layout, run, stop_after)
