@@ -107,7 +107,8 @@ def window_extract(feed: DataFrame, responses: DataFrame, runs: DataFrame, run_i
 
 def approach_count(col: str) -> Column:
     """Number of list elements; null for a null list (not -1)."""
-    return F.when(F.col(col).isNotNull(), F.size(F.col(col))).cast("int")
+    c = F.col(col)
+    return F.when(c.isNotNull(), F.size(c)).cast("int")
 
 
 def lookup_keys(entries: DataFrame) -> DataFrame:
@@ -133,3 +134,58 @@ def keyed_lookup(lookups: DataFrame, keys: DataFrame, run_id: int) -> DataFrame:
     return lookups.where(F.col("run_id") == F.lit(run_id)).join(k, "requested_id", "left_semi").select(
         *lookups.columns
     )
+
+
+def unnest_feed(pages: DataFrame, approach_type, body: str = "body", field: str = "near_earth_objects") -> DataFrame:
+    """Unnest feed envelopes whose objects are grouped under date keys.
+
+    ``pages`` holds ``response_id`` and the raw envelope text.  The date map
+    is exploded, then each date's list: one row per object with the date
+    key as ``feed_date`` and ``approach_count`` (0 for an empty list, null
+    for a null one).  An empty map, empty list or absent field gives no
+    row; an envelope that is not JSON fails the job, so a broken page never
+    passes as an empty one.
+    """
+    from pyspark.sql import types as T
+
+    obj = T.StructType(
+        [
+            T.StructField("neo_reference_id", T.StringType()),
+            T.StructField("name", T.StringType()),
+            T.StructField("nasa_jpl_url", T.StringType()),
+            T.StructField("absolute_magnitude_h", T.DoubleType()),
+            T.StructField("is_potentially_hazardous_asteroid", T.BooleanType()),
+            T.StructField("close_approach_data", approach_type),
+        ]
+    )
+    schema = T.StructType(
+        [
+            T.StructField("element_count", T.IntegerType()),
+            T.StructField(field, T.MapType(T.StringType(), T.ArrayType(obj))),
+            T.StructField("_corrupt_record", T.StringType()),
+        ]
+    )
+    parsed = pages.select(
+        "response_id",
+        F.from_json(F.col(body), schema, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("e"),
+    )
+    checked = parsed.select(
+        "response_id",
+        F.when(
+            F.col("e").isNull() | F.col("e._corrupt_record").isNotNull(),
+            F.raise_error(F.concat(F.lit("feed page is not JSON: "), F.col("response_id").cast("string"))),
+        ).alias("__bad"),
+        F.col(f"e.{field}").alias("m"),
+    )
+    by_date = checked.select("response_id", "__bad", F.explode("m").alias("feed_date", "objects"))
+    rows = by_date.select("response_id", "__bad", "feed_date", F.explode("objects").alias("o"))
+    return rows.select(
+        "response_id",
+        F.coalesce(F.col("__bad").cast("string"), F.col("feed_date")).alias("feed_date"),
+        "o.neo_reference_id",
+        "o.name",
+        "o.nasa_jpl_url",
+        "o.absolute_magnitude_h",
+        "o.is_potentially_hazardous_asteroid",
+        approach_count("o.close_approach_data").alias("approach_count"),
+    )
