@@ -26,8 +26,25 @@ def rename_preset(table: str) -> str:
     return RENAME_PRESETS.get(table, "last")
 
 
+_SPEC_CACHE: dict[tuple[int, str], tuple[DataFrame, list[SpecColumn]]] = {}
+
+
 def load_spec(specs: DataFrame, table: str) -> list[SpecColumn]:
-    """The spec of one table, sorted by position."""
+    """The spec of one table, sorted by position.
+
+    Remembered per specs frame, so a job that conforms several tables from
+    one frame reads it once.
+    """
+    key = (id(specs), table)
+    hit = _SPEC_CACHE.get(key)
+    if hit is not None and hit[0] is specs:
+        return list(hit[1])
+    spec = _read_spec(specs, table)
+    _SPEC_CACHE[key] = (specs, spec)
+    return list(spec)
+
+
+def _read_spec(specs: DataFrame, table: str) -> list[SpecColumn]:
     rows = (
         specs.where(F.col("spec_table") == table)
         .select("column_name", "column_type", "column_position")

@@ -29,6 +29,21 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by one task, which then
+    parses every JSON body alone.  Large inputs are split into many tasks by
+    the scan itself and are returned unchanged, so this adds a shuffle only
+    where the input is small enough for it to be cheap.  Filters and column
+    pruning still reach the scan below the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 @dataclass
 class Landed:
     """The five landed tables of one folder, read lazily."""
@@ -41,7 +56,10 @@ class Landed:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> Landed:
-        return cls(*(read_landed(spark, base_dir, n) for n in LANDED_TABLES))
+        """Read the five tables; the feed and the lookups are spread over
+        the cluster's cores when their scan would use fewer tasks."""
+        feed, responses, lookups, runs, specs = (read_landed(spark, base_dir, n) for n in LANDED_TABLES)
+        return cls(spread(feed), responses, spread(lookups), runs, specs)
 
 
 def run_pages(responses: DataFrame, runs: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:

@@ -84,9 +84,12 @@ def parse_documents(lookups: DataFrame, body: str = "body") -> DataFrame:
     doc = F.struct(
         *[F.col("__parsed").getField(f.name).alias(f.name) for f in DOCUMENT_SCHEMA.fields]
     )
-    return (
-        lookups.select("*", parsed.alias("__parsed"))
-        .select(*[F.col(c) for c in lookups.columns], doc.alias("doc"), reason_of("__parsed").alias("reason"))
+    # The parse runs inside a one-element explode: a filter on the reason or
+    # on document fields then stays above it instead of being pushed below
+    # with the parse copied into the filter once per reference.
+    with_doc = lookups.select("*", F.explode(F.array(parsed)).alias("__parsed"))
+    return with_doc.select(
+        *[F.col(c) for c in lookups.columns], doc.alias("doc"), reason_of("__parsed").alias("reason")
     )
 
 
