@@ -48,6 +48,7 @@ from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spe
 from orbitlake.plans.specs import schema_spec_check as check_specs
 from orbitlake.plans.stages import build_dimension as dimension_of
 from orbitlake.plans.stages import build_fact as fact_of
+from orbitlake.plans.stages import object_rows
 from orbitlake.plans.window import clean_objects, objects_as_of
 from orbitlake.plans.window import window_approaches as window_approaches_of
 from orbitlake.session import scratch_dir
@@ -274,11 +275,25 @@ def albedo_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dimension_latest_of(landed: Landed) -> DataFrame:
-    """Cleaned objects after all succeeded runs: latest accepted document per id."""
+    """Cleaned objects after all succeeded runs, one row per integer id.
+
+    Each id takes the values of its latest accepted document: latest run,
+    then latest ``fetched_at``, then larger ``lookup_id``; a grouped
+    ``max_by`` that combines map-side.
+    """
     ok = landed.runs.where(F.col("status") == "succeeded").select("run_id")
-    lookups = landed.lookups.join(ok, "run_id", "left_semi")
-    objects = clean_objects(objects_as_of(lookups), landed.specs)
-    return objects.where(F.col("neo_reference_id").isNotNull())
+    docs = accepted_documents(landed.lookups.join(ok, "run_id", "left_semi"))
+    flat = object_rows(docs, ["run_id", "fetched_at", "lookup_id"])
+    spec = load_spec(landed.specs, OBJECT_TABLE)
+    cleaned = flat.select(
+        *conform_columns(flat, spec, rename_preset(OBJECT_TABLE)), "run_id", "fetched_at", "lookup_id"
+    ).where(F.col("neo_reference_id").isNotNull())
+    values = [s for s in cleaned.columns if s not in ("neo_reference_id", "run_id", "fetched_at", "lookup_id")]
+    return (
+        cleaned.groupBy("neo_reference_id")
+        .agg(F.max_by(F.struct(*values), F.struct("run_id", "fetched_at", "lookup_id")).alias("__v"))
+        .select("neo_reference_id", "__v.*")
+    )
 
 
 def dimension_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -183,7 +183,8 @@ def next_window(cursor: DataFrame, run_date, dataset: str = DATASET, days: int =
 def advance_cursor(cursor: DataFrame, finished: DataFrame) -> DataFrame:
     """Cursor rows plus the finished windows not yet recorded (others untouched)."""
     keys = ["dataset", "window_start", "window_end", "run_date"]
-    return cursor.unionByName(insert_new(cursor, finished.select(*keys), keys, null_safe=True))
+    new = finished.select(*keys).distinct()
+    return cursor.unionByName(insert_new(cursor, new, keys, null_safe=True))
 
 
 # ----------------------------------------------------------------- stages
