@@ -37,31 +37,29 @@ from orbitlake.operators.nested import explode_records, flatten_structs, pick_fi
 from orbitlake.operators.relational import count_per_group, inner_join
 from orbitlake.plans import audits, cycle
 from orbitlake.plans.history import keep_first_batch, replay_history
-from orbitlake.sources.tables import (
-    count_files,
-    read_latest,
-    scan_batch,
-    scan_table,
-    write_table,
-)
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.specs import schema_spec_check as check_specs
 from orbitlake.plans.stages import build_dimension as dimension_of
 from orbitlake.plans.stages import build_fact as fact_of
 from orbitlake.plans.stages import object_rows
-from orbitlake.plans.window import clean_objects, objects_as_of
 from orbitlake.plans.window import window_approaches as window_approaches_of
 from orbitlake.session import scratch_dir
-from orbitlake.streaming import drivers as streams
 from orbitlake.sources import landed as src
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import (
     DOCUMENT_FIELDS,
     EARTH,
     accepted_documents,
-    parse_documents,
 )
 from orbitlake.sources.payloads import lookup_quarantine as quarantine_of
+from orbitlake.sources.tables import (
+    count_files,
+    read_latest,
+    scan_batch,
+    scan_table,
+    write_table,
+)
+from orbitlake.streaming import drivers as streams
 
 
 # ---------------------------------------------------------------- helpers
@@ -595,8 +593,8 @@ def compact_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feed rows stored as many small files, compacted into fewer larger ones."""
     feed = Landed.load(spark, base_dir).feed.select(*FEED_SLICE)
     small = scratch_dir(spark, "compact_source")
-    # a small-file layout: at most four rows per file in each date folder
-    write_table(feed, small, "overwrite", ["feed_date"], max_records_per_file=4)
+    # a small-file layout: at most five rows per file in each date folder
+    write_table(feed, small, "overwrite", ["feed_date"], max_records_per_file=5)
     out = lay.compact_table(spark, small, scratch_dir(spark, "compact_table"), ["feed_date"], schema=feed.schema)
     return out.select(*FEED_SLICE)
 

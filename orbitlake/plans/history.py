@@ -33,7 +33,6 @@ from orbitlake.operators.columns import conform_columns, conform_table, quote
 from orbitlake.operators.merge import insert_new
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.stages import (
-    DATASET,
     FACT_KEYS,
     GOLD_KEYS,
     OBJECT_COLUMNS,

@@ -28,7 +28,6 @@ from orbitlake.functions.measures import albedo, midpoint
 from orbitlake.operators.columns import (
     SpecColumn,
     conform_columns,
-    conform_table,
     quote,
     rename_pattern,
     renamed,
