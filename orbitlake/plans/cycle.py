@@ -298,13 +298,14 @@ def incremental_run(
     data.  The cursor advances only after bronze, silver and gold succeed.
     """
     cursor = read_cursor(spark, layout)
-    done = cursor.where(
-        (F.col("dataset") == DATASET) & (F.col("run_date") == F.lit(run_date).cast("date"))
-    ).limit(1)
-    if done.count() > 0:
+    # The cursor holds one small row per finished window: read it once.
+    finished_rows = cursor.where(F.col("dataset") == DATASET).collect()
+    day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    if any(r.run_date == day for r in finished_rows):
         # the cycle of this run date already finished: replaying it is a no-op
         return cursor
-    window = next_window(cursor, run_date).where(F.col("dataset") == DATASET).first()
+    start = max((r.window_end for r in finished_rows), default=day)
+    window = Row(window_start=start, window_end=start + dt.timedelta(days=WINDOW_DAYS))
     run = find_run(landed, run_date, window.window_start)
     bronze_load(spark, landed, layout, run, stop_after)
     silver_clean(spark, landed, layout, run, stop_after)
