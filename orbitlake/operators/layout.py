@@ -114,6 +114,7 @@ def zorder_table(
     partition_by: Sequence[str] = (),
     bits: int = 8,
     schema=None,
+    files: int | None = None,
 ) -> DataFrame:
     """Rewrite a table clustered on several columns at once (z-order).
 
@@ -121,6 +122,7 @@ def zorder_table(
     quantiles, the bucket indexes are bit-interleaved into one z-value, and
     the table is range-partitioned and sorted on it; files then hold compact
     boxes of every column's range, so filters on any of them skip files.
+    ``files`` is the number of output ranges (default: one per core).
     """
     df = scan_table(spark, source, schema)
     buckets = []
@@ -130,7 +132,7 @@ def zorder_table(
         ]
         buckets.append(bucket_of(F.col(quote(c)), bounds))
     parts = [quote(p) for p in partition_by]
-    n = max(1, spark.sparkContext.defaultParallelism)
+    n = files or max(1, spark.sparkContext.defaultParallelism)
     z = df.withColumn("__z", z_value(buckets, bits))
     out = z.repartitionByRange(n, *parts, "__z").sortWithinPartitions(*parts, "__z").drop("__z")
     write_table(out, target, "overwrite", list(partition_by), rebalance=False)

@@ -100,3 +100,19 @@ def test_maintenance_report_keeps_rows(spark, small_dir):
     for r in report:
         assert r.rows_before == r.rows_after
         assert r.files_after <= r.files_before
+
+
+def test_zorder_lets_filters_on_either_column_skip_files(spark, tmp_path):
+    grid = spark.range(0, 100 * 100).select(
+        (F.col("id") % 100).alias("x"), (F.col("id") / 100).cast("long").alias("y")
+    )
+    src = str(tmp_path / "grid")
+    write_table(grid.repartition(16), src, "overwrite")
+    out = layout.zorder_table(spark, src, str(tmp_path / "z"), ["x", "y"], bits=4, schema=grid.schema, files=16)
+    assert sorted(out.collect()) == sorted(grid.collect())
+    ranges = layout.file_ranges(out, ["x", "y"]).collect()
+    assert len(ranges) == 16
+    hit_x = sum(1 for r in ranges if r.min_x < 10)
+    hit_y = sum(1 for r in ranges if r.min_y < 10)
+    # a tenth of either axis touches only the files of one edge of the grid
+    assert hit_x <= 6 and hit_y <= 6
