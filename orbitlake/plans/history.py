@@ -37,6 +37,7 @@ from orbitlake.plans.stages import (
     GOLD_KEYS,
     OBJECT_COLUMNS,
     OBJECT_KEY,
+    PARTITIONS,
     build_dimension,
     build_fact,
     conform_checked,
@@ -143,7 +144,9 @@ def replay_history(
     From empty tables by default.  With ``base`` the replay continues from
     stored tables: only runs after ``base.last_run_id`` are taken, and the
     fact and gold frames of the result hold just the rows those runs insert
-    (append them), while the object frames are the new full contents.
+    (append them), while the object frames are the new full contents.  The
+    stored tables are partitioned by year, month and week, which the keys
+    determine, so only the partitions the new runs touch are read.
 
     With ``materialize`` the bronze facts, the per-run objects and the
     silver facts are written to the session's shared checkpoint folder as
@@ -165,7 +168,7 @@ def replay_history(
     # bronze facts: first run per (approach time, id text), not yet stored
     bronze = keep_first_batch(facts, FACT_KEYS, "run_id")
     if base is not None:
-        bronze = insert_new(base.bronze_fact, bronze, FACT_KEYS)
+        bronze = insert_new(base.bronze_fact, bronze, FACT_KEYS, PARTITIONS)
     bronze = cut(bronze)
 
     # answers each run fetched for its keys; accepted ones become versions
@@ -188,7 +191,7 @@ def replay_history(
     quarantine = checked.where(F.col("problem").isNotNull())
     silver = keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
     if base is not None:
-        silver = insert_new(base.silver_fact, silver, FACT_KEYS)
+        silver = insert_new(base.silver_fact, silver, FACT_KEYS, PARTITIONS)
     silver = cut(silver)
 
     object_spec = load_spec(landed.specs, OBJECT_TABLE)
@@ -208,7 +211,7 @@ def replay_history(
     gold_rows = gold_columns(joined, gold_spec, keep=["run_id"])
     gold = keep_first_batch(gold_rows, GOLD_KEYS, "run_id").drop("run_id")
     if base is not None:
-        gold = insert_new(base.gold, gold, GOLD_KEYS)
+        gold = insert_new(base.gold, gold, GOLD_KEYS, PARTITIONS)
 
     cursor = runs.select("dataset", "window_start", "window_end", "run_date")
     return History(
