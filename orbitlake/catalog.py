@@ -692,15 +692,18 @@ def restart_after_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
         target = runs[-1]
     earlier = [r for r in runs if r.run_id < target.run_id]
     prev = earlier[-1] if earlier else None
-    layout = seeded_layout(spark, landed, prev, "restart_after_stop")
+    layout = cycle.Layout(scratch_dir(spark, "restart_after_stop"))
+    before = replay_history(landed, prev.run_id) if prev else None
+    if before is not None:
+        cycle.write_history(spark, before, layout, prev.run_date)
     try:
         cycle.incremental_run(spark, landed, layout, target.run_date, stop_after="bronze_fact")
     except cycle.CycleStopped:
         pass
     cycle.incremental_run(spark, landed, layout, target.run_date)
-    before = replay_history(landed, prev.run_id).gold if prev else None
-    after = scan_table(spark, layout.gold, replay_history(landed, target.run_id).gold.schema)
-    return after if before is None else after.exceptAll(before)
+    schema = (before or replay_history(landed, upto_run_id=-1, materialize=False)).gold.schema
+    after = scan_table(spark, layout.gold, schema)
+    return after if before is None else after.exceptAll(before.gold)
 
 
 def maintenance_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
