@@ -144,6 +144,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with cleaned texts, in the columns of ``docs``."""
-    judged = docs.select(F.struct(*docs.columns).alias("doc"), assess(F.col("text")).alias("q")).where("q.kept")
+    """The documents that pass, with cleaned texts, in the columns of ``docs``.
+
+    The verdict filters a one-element list, as a filter on a column would
+    compute it a second time.
+    """
+    kept = F.filter(F.array(assess(F.col("text"))), lambda q: q["kept"])
+    judged = docs.select(F.struct(*docs.columns).alias("doc"), F.explode(kept).alias("q"))
     return judged.select(F.col("doc").withField("text", F.col("q.cleaned")).alias("doc")).select("doc.*")
