@@ -36,9 +36,12 @@ class WordIds:
     lower-case words are tokenized.  ``capacity`` bounds both memories.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 600_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 750_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.capacity = capacity
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.ends_word[i] = token.endswith("</w>")
         self.words: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
 
@@ -47,13 +50,29 @@ class WordIds:
         for known in (self.words, self.bare):
             if len(known) > self.capacity:
                 known.clear()
-        parts = {w: self._parts(w) for w in set().union(*(set(words).difference(self.words) for words in split))}
-        new = list({p for pair in parts.values() for p in pair}.difference(self.bare))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.bare[word] = np.array(found.ids, "<u4").tobytes()
+        here = set().union(*split)
+        parts = {word: self._parts(word) for word in here.difference(self.words)}
+        self._learn({part for pair in parts.values() for part in pair}.difference(self.bare))
         for word, (stem, end) in parts.items():
-            self.words[word] = self.bare[stem] + self.bare[end]
-        return (b"".join(map(self.words.__getitem__, words)) for words in split)
+            self.words[word] = self.bare[stem] + self.bare[end] if end else self.bare[stem]
+        ids = {word: self.words[word] for word in here}
+        return (b"".join(map(ids.__getitem__, words)) for words in split)
+
+    def _learn(self, words: set[str]) -> None:
+        """Tokenize new words; those of letters only many at a time, told apart by their end tokens."""
+        letters = [word for word in words if word.isalpha()]
+        rows = [letters[i : i + 200] for i in range(0, len(letters), 200)]
+        alone = [word for word in words if not word.isalpha()]
+        for row, found in zip(rows, self.tokenizer.encode_batch_fast(list(map(" ".join, rows)), add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(row):
+                data = ids.tobytes()
+                self.bare.update(zip(row, [data[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            else:  # lower-casing can turn a letter into several characters
+                alone += row
+        for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            self.bare[word] = np.array(found.ids, "<u4").tobytes()
 
     @staticmethod
     def _parts(word: str) -> tuple[str, str]:
