@@ -32,8 +32,8 @@ class Pieces:
         scores = []
         for i, piece in enumerate(self.text):
             if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
-                if SPACE in piece.lstrip(SPACE):
-                    raise ValueError(f"piece {piece!r} reaches across words")
+                if SPACE in piece.lstrip(SPACE) or "\n" in piece[:-1] or "\n" in piece[1:]:
+                    raise ValueError(f"piece {piece!r} reaches across words or lines")
                 self.automaton.add_word(piece, (len(piece), sp.get_score(i), i))
                 scores.append(sp.get_score(i))
         self.automaton.make_automaton()
