@@ -95,14 +95,22 @@ def rename_by_pattern(
     return df.select(*[F.col(quote(c)).alias(n) for c, n in zip(df.columns, out)])
 
 
+# A decimal number as text: optional sign, digits with an optional
+# fraction (or a bare fraction), optional exponent.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def cast_value(c: Column, target: str, strict: bool, label: str = "") -> Column:
     """Cast one column; strict casts fail the job on text that does not convert.
 
     Strictness is spelled out with ``raise_error`` so it does not depend on
     the session's ANSI setting.  Surrounding spaces are ignored by Spark's
-    string-to-number casts; empty or out-of-range text does not convert.
+    string-to-number casts; empty or out-of-range text does not convert, nor
+    does text that Spark alone takes for a number, as ``12.5d`` or ``NaN``.
     """
     lenient = c.try_cast(target)
+    if target.lower() in ("float", "double", "real"):
+        lenient = F.when((F.typeof(c) != "string") | c.cast("string").rlike(DECIMAL_TEXT), lenient)
     if not strict:
         return lenient
     msg = F.concat(

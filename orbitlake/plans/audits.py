@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlake.functions.dates import date_part, epoch_ms_to_timestamp
+from orbitlake.operators.columns import DECIMAL_TEXT
 from orbitlake.sources.landed import run_pages
 
 # Upper bound of a 32-bit signed integer id.
@@ -71,11 +72,6 @@ def id_text_anomalies(feed: DataFrame) -> DataFrame:
     )
 
 
-# A decimal number as text: optional sign, digits with an optional
-# fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-
 def fact_validation(records: DataFrame) -> DataFrame:
     """One row per (approach element, problem) of ids and measures.
 

@@ -42,7 +42,7 @@ from orbitlake.plans.stages import (
     conform_checked,
     enrich,
 )
-from orbitlake.sources.landed import Landed, keyed_lookup, lookup_keys, run_entries
+from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import parse_documents
 from orbitlake.sources.tables import (
     read_latest,
@@ -225,7 +225,7 @@ def bronze_load(
     check_pages(landed, run.run_id)
     entries = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run.run_id)
     facts = build_fact(entries)
-    answers = parse_documents(keyed_lookup(landed.lookups, lookup_keys(entries), run.run_id))
+    answers = parse_documents(landed.lookups.where(F.col("run_id") == F.lit(run.run_id)))
     write_quarantine(
         spark,
         answers.where(F.col("reason").isNotNull()).select("lookup_id", "run_id", "requested_id", "http_status", "reason"),

@@ -112,15 +112,6 @@ class History:
     last_run_date: object = None
 
 
-def run_keys(entries: DataFrame) -> DataFrame:
-    """(run_id, id text) pairs each run looks up: listed ids with approaches."""
-    return (
-        entries.where(F.col("neo_reference_id").isNotNull() & (F.size("close_approach_data") > 0))
-        .select("run_id", F.col("neo_reference_id").alias("requested_id"))
-        .distinct()
-    )
-
-
 @dataclass
 class Base:
     """Stored state a replay continues from (tables left by earlier runs)."""
@@ -171,8 +162,8 @@ def replay_history(
         bronze = insert_new(base.bronze_fact, bronze, FACT_KEYS, PARTITIONS)
     bronze = cut(bronze)
 
-    # answers each run fetched for its keys; accepted ones become versions
-    fetched = landed.lookups.join(run_keys(entries), ["run_id", "requested_id"], "left_semi")
+    # answers each run fetched; accepted ones become versions
+    fetched = landed.lookups.join(runs.select("run_id"), "run_id", "left_semi")
     parsed = parse_documents(fetched)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "lookup_id", "run_id", "requested_id", "http_status", "reason"

@@ -29,21 +29,6 @@ def read_landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than the cluster has cores.
-
-    A table stored as one large row group is read by one task, which then
-    parses every JSON body alone.  Large inputs are split into many tasks by
-    the scan itself and are returned unchanged, so this adds a shuffle only
-    where the input is small enough for it to be cheap.  Filters and column
-    pruning still reach the scan below the exchange.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 @dataclass
 class Landed:
     """The five landed tables of one folder, read lazily."""
@@ -56,10 +41,7 @@ class Landed:
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> Landed:
-        """Read the five tables; the feed and the lookups are spread over
-        the cluster's cores when their scan would use fewer tasks."""
-        feed, responses, lookups, runs, specs = (read_landed(spark, base_dir, n) for n in LANDED_TABLES)
-        return cls(spread(feed), responses, spread(lookups), runs, specs)
+        return cls(*(read_landed(spark, base_dir, n) for n in LANDED_TABLES))
 
 
 def run_pages(responses: DataFrame, runs: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
@@ -86,10 +68,15 @@ def run_entries(
 
     Adds ``run_id``, ``run_date``, ``window_start`` and ``window_end``.  A page
     retried after a 429 counts once, through its status-200 row, and pages
-    of other runs of the same window are not included.
+    of other runs of the same window are not included.  For a single run the
+    range of its pages' ids is put on the feed as a literal filter, so that the
+    scan skips row groups of other runs; the join keeps the result exact.
     """
     r = runs if run_id is None else runs.where(F.col("run_id") == F.lit(run_id))
     pages = run_pages(responses, r, statuses)
+    if run_id is not None:
+        ids = pages.agg(F.min("response_id").alias("low"), F.max("response_id").alias("high")).first()
+        feed = feed.where(F.col("response_id").between(F.lit(ids.low), F.lit(ids.high)))
     d = F.to_date(F.col("feed_date"))
     return (
         feed.join(pages, "response_id")
@@ -187,19 +174,14 @@ def unnest_feed(pages: DataFrame, approach_type, body: str = "body", field: str
         "response_id",
         F.from_json(F.col(body), schema, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("e"),
     )
-    checked = parsed.select(
-        "response_id",
-        F.when(
-            F.col("e").isNull() | F.col("e._corrupt_record").isNotNull(),
-            F.raise_error(F.concat(F.lit("feed page is not JSON: "), F.col("response_id").cast("string"))),
-        ).alias("__bad"),
-        F.col(f"e.{field}").alias("m"),
-    )
-    by_date = checked.select("response_id", "__bad", F.explode("m").alias("feed_date", "objects"))
-    rows = by_date.select("response_id", "__bad", "feed_date", F.explode("objects").alias("o"))
+    broken = F.col("e").isNull() | F.col("e._corrupt_record").isNotNull()
+    fail = F.raise_error(F.concat(F.lit("feed page is not JSON: "), F.col("response_id").cast("string")))
+    dates = F.when(broken, fail.cast(schema[field].dataType)).otherwise(F.col(f"e.{field}"))
+    by_date = parsed.select("response_id", F.explode(dates).alias("feed_date", "objects"))
+    rows = by_date.select("response_id", "feed_date", F.explode("objects").alias("o"))
     return rows.select(
         "response_id",
-        F.coalesce(F.col("__bad").cast("string"), F.col("feed_date")).alias("feed_date"),
+        "feed_date",
         "o.neo_reference_id",
         "o.name",
         "o.nasa_jpl_url",

@@ -71,6 +71,10 @@ DOCUMENT_FIELDS = [
     "close_approach_data",
 ]
 
+# A JSON number after a key.  Put in quotes, it is read as text with the
+# document's own digits; an escaped quote is inside a text and starts no key.
+BARE_NUMBER = r'''((?<!\\)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'''
+
 # Orbiting body whose approaches are counted.
 EARTH = "Earth"
 
@@ -79,7 +83,7 @@ def parse_documents(lookups: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the parsed body) and ``reason`` (null when accepted)."""
     schema = T.StructType([*DOCUMENT_SCHEMA.fields, T.StructField(CORRUPT, T.StringType())])
     parsed = F.from_json(
-        F.col(body), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+        F.regexp_replace(F.col(body), BARE_NUMBER, '$1"$2"'), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
     )
     doc = F.struct(
         *[F.col("__parsed").getField(f.name).alias(f.name) for f in DOCUMENT_SCHEMA.fields]

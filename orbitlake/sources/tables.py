@@ -74,7 +74,8 @@ def write_table(
     then rebalanced by the partition values first (adaptive execution splits
     a value too large for one task), so each folder gets few files instead
     of one per task.  ``sort_by`` orders rows within each file, so its
-    min/max statistics are tight.  ``max_records_per_file`` caps file size
+    min/max statistics are tight; partition values come first in that order,
+    as the writer would otherwise sort by them alone.  ``max_records_per_file`` caps file size
     in rows.
     """
     if mode not in WRITE_MODES:
@@ -82,7 +83,7 @@ def write_table(
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*(partition_by or ()), *sort_by)
     w = df.write.mode(mode).format(fmt)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
