@@ -39,6 +39,7 @@ from orbitlake.plans import audits, cycle
 from orbitlake.plans.history import keep_first_batch, replay_history
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.specs import schema_spec_check as check_specs
+from orbitlake.plans.stages import ORIGIN
 from orbitlake.plans.stages import build_dimension as dimension_of
 from orbitlake.plans.stages import build_fact as fact_of
 from orbitlake.plans.stages import object_rows
@@ -628,7 +629,7 @@ def seeded_layout(spark: SparkSession, landed: Landed, upto_run: Row | None, nam
     """A state folder holding the tables as left by runs up to ``upto_run``."""
     layout = cycle.Layout(scratch_dir(spark, name))
     if upto_run is not None:
-        cycle.write_history(spark, replay_history(landed, upto_run.run_id), layout, upto_run.run_date)
+        cycle.write_history(spark, replay_history(landed, upto_run.run_id), layout, upto_run.run_id)
     return layout
 
 
@@ -675,8 +676,13 @@ def incremental_run_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def history_backfill_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gold after every succeeded run, computed in one set-based plan."""
-    return replay_history(Landed.load(spark, base_dir)).gold
+    """Every layer written as every succeeded run in turn leaves it; returns gold."""
+    landed = Landed.load(spark, base_dir)
+    history = replay_history(landed)
+    layout = cycle.Layout(scratch_dir(spark, "history_backfill"))
+    runs = succeeded_runs(landed)
+    cycle.write_history(spark, history, layout, runs[-1].run_id if runs else 0)
+    return scan_table(spark, layout.gold, history.gold.schema)
 
 
 def restart_after_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -695,15 +701,15 @@ def restart_after_stop_job(spark: SparkSession, base_dir: str) -> DataFrame:
     layout = cycle.Layout(scratch_dir(spark, "restart_after_stop"))
     before = replay_history(landed, prev.run_id) if prev else None
     if before is not None:
-        cycle.write_history(spark, before, layout, prev.run_date)
+        cycle.write_history(spark, before, layout, prev.run_id)
     try:
         cycle.incremental_run(spark, landed, layout, target.run_date, stop_after="bronze_fact")
     except cycle.CycleStopped:
         pass
     cycle.incremental_run(spark, landed, layout, target.run_date)
-    schema = (before or replay_history(landed, upto_run_id=-1, materialize=False)).gold.schema
-    after = scan_table(spark, layout.gold, schema)
-    return after if before is None else after.exceptAll(before.gold)
+    rows = (before or replay_history(landed, upto_run_id=-1, materialize=False)).gold_rows
+    inserted = scan_table(spark, layout.gold, rows.schema).where(F.col("run_id") == F.lit(target.run_id))
+    return inserted.drop(*ORIGIN)
 
 
 def maintenance_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -712,7 +718,7 @@ def maintenance_compact_job(spark: SparkSession, base_dir: str) -> DataFrame:
     history = replay_history(landed)
     layout = cycle.Layout(scratch_dir(spark, "maintenance"))
     runs = succeeded_runs(landed)
-    label = cycle._label(runs[-1].run_date)
+    label = cycle.run_label(runs[-1].run_id)
     parts = ["year", "month", "week"]
     stored = {
         ("bronze", "close_approach_data"): (history.bronze_fact, layout.bronze_fact, parts),

@@ -3,18 +3,19 @@
 Table layout under a state root:
 
 * ``bronze/close_approach_data``   facts, partitioned by year/month/week
-* ``bronze/asteroid_data/v=<date>`` objects, one version per run date
+* ``bronze/asteroid_data/v=<run>``  objects, one version per run
 * ``silver/...``                   the same two tables, cleaned
 * ``gold/near_earth_approaches``   enriched facts, partitioned
 * ``state/cursor``                 finished windows (dataset, window, run date)
-* ``quarantine/lookups``, ``quarantine/facts``  rejected rows, by run date
-
-Every write is safe to repeat with the same run date: fact appends are
-keyed by the batch stamp (a batch already present is not appended again),
-object upserts write the run date's own version from the previous one, gold
-is insert-only on keys whose ids are never null, and the cursor row is
-appended only when absent.  A cycle stopped after any write and run again
-with the same date ends in the state of one uninterrupted cycle.
+* ``quarantine/lookups``, ``quarantine/facts``  rejected rows, by run
+
+The run is the unit of every write, so each is safe to repeat and several runs
+may share a date.  Stored facts and gold rows carry the run that inserted them
+and the landed element they come from: a run inserts the rows whose key no other
+run holds and which it hasn't stored itself, even if only part of an earlier
+attempt arrived.  Object upserts write the run's own version from the previous
+one, and the cursor row is appended only when absent.  A cycle stopped at any
+point and run again ends in the state of one uninterrupted cycle.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitlake.operators.columns import conform_table
-from orbitlake.operators.merge import insert_new, merge_insert_new, merge_upsert
+from orbitlake.operators.merge import insert_new, merge_upsert
 from orbitlake.plans.history import History
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.stages import (
@@ -35,13 +36,17 @@ from orbitlake.plans.stages import (
     FACT_KEYS,
     GOLD_KEYS,
     OBJECT_KEY,
+    ORIGIN,
+    ORIGIN_SCHEMA,
     PARTITIONS,
-    STAMP,
     build_dimension,
     build_fact,
+    build_run_facts,
     conform_checked,
     enrich,
+    in_batch_of,
 )
+from orbitlake.session import materialize
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.payloads import parse_documents
 from orbitlake.sources.tables import (
@@ -121,8 +126,9 @@ class Layout:
         }
 
 
-def _label(run_date) -> str:
-    return run_date.isoformat() if isinstance(run_date, (dt.date, dt.datetime)) else str(run_date)
+def run_label(run_id: int) -> str:
+    """Name of a run's folders; sorts like the run ids."""
+    return f"{run_id:012d}"
 
 
 def _checkpoint(stop_after: str | None, name: str) -> None:
@@ -130,30 +136,31 @@ def _checkpoint(stop_after: str | None, name: str) -> None:
         raise CycleStopped(f"stopped after writing {name}")
 
 
-def batch_present(spark: SparkSession, path: str, schema: T.StructType, run_date) -> bool:
-    """Whether a fact table already holds the batch stamped ``run_date``.
+def append_run(spark: SparkSession, rows: DataFrame, path: str, keys, run_id: int) -> None:
+    """Insert a run's rows, except those whose key another run holds and those stored already.
 
-    Reads only the stamp column with a pushed-down equality, so row groups
-    of other batches are skipped by their min/max statistics.
+    ``rows`` have the ``ORIGIN`` columns and are computed once.
     """
     if not table_exists(spark, path):
-        return False
-    rows = scan_batch(scan_table(spark, path, schema), run_date).select(STAMP).limit(1)
-    return rows.count() > 0
+        write_table(rows, path, "overwrite", PARTITIONS, sort_by=["run_id"])
+        return
+    rows = materialize(rows, "batch")
+    stored = scan_table(spark, path, rows.schema)
+    new = insert_new(stored.where(F.col("run_id") != F.lit(run_id)), rows, keys, PARTITIONS)
+    append_missing(spark, new, path, run_id)
 
 
-def append_batch(
-    spark: SparkSession, batch: DataFrame, path: str, keys, run_date
-) -> None:
-    """Insert-only merge of one stamped batch, skipped when already appended."""
-    if batch_present(spark, path, batch.schema, run_date):
-        return
-    merge_insert_new(spark, batch, path, keys, PARTITIONS, sort_by=[STAMP])
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, first_run: int) -> None:
+    """Append the rows that no run from ``first_run`` on has stored yet."""
+    if table_exists(spark, path):
+        stored = scan_table(spark, path, rows.schema).where(F.col("run_id") >= F.lit(first_run))
+        rows = insert_new(stored, rows, ORIGIN, null_safe=True)
+    write_table(rows, path, "append", PARTITIONS, sort_by=["run_id"])
 
 
-def write_quarantine(spark: SparkSession, rows: DataFrame, path: str, run_date) -> None:
-    """Rejected rows of one run date, replacing that run date's folder."""
-    write_table(rows, f"{path}/run_date={_label(run_date)}", "overwrite")
+def write_quarantine(spark: SparkSession, rows: DataFrame, path: str, run_id: int) -> None:
+    """Rejected rows of one run, replacing what an earlier attempt wrote."""
+    write_table(rows, f"{path}/run={run_label(run_id)}", "overwrite")
 
 
 # ----------------------------------------------------------------- cursor
@@ -190,15 +197,14 @@ def advance_cursor(cursor: DataFrame, finished: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- stages
 
 
-def find_run(landed: Landed, run_date, window_start=None) -> Row:
-    """The succeeded run with ``run_date`` (and ``window_start`` when given)."""
+def find_run(landed: Landed, run_date, window_start) -> Row | None:
+    """The succeeded run with ``run_date`` for the window from ``window_start``, if there is one."""
     q = landed.runs.where((F.col("status") == "succeeded") & (F.col("run_date") == F.lit(run_date).cast("date")))
-    if window_start is not None:
-        q = q.where(F.col("window_start") == F.lit(window_start).cast("date"))
+    q = q.where(F.col("window_start") == F.lit(window_start).cast("date"))
     rows = q.select("run_id", "run_date", "window_start", "window_end").collect()
-    if len(rows) != 1:
-        raise ValueError(f"expected one succeeded run for {run_date}, found {len(rows)}")
-    return rows[0]
+    if len(rows) > 1:
+        raise ValueError(f"expected one succeeded run for {run_date} from {window_start}, found {len(rows)}")
+    return rows[0] if rows else None
 
 
 def check_pages(landed: Landed, run_id: int) -> None:
@@ -224,20 +230,20 @@ def bronze_load(
     """Load a run's facts (insert-only) and objects (upsert) into bronze."""
     check_pages(landed, run.run_id)
     entries = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run.run_id)
-    facts = build_fact(entries)
+    facts = build_run_facts(entries)
     answers = parse_documents(landed.lookups.where(F.col("run_id") == F.lit(run.run_id)))
     write_quarantine(
         spark,
         answers.where(F.col("reason").isNotNull()).select("lookup_id", "run_id", "requested_id", "http_status", "reason"),
         layout.lookup_quarantine,
-        run.run_date,
+        run.run_id,
     )
-    objects = build_dimension(answers.where(F.col("reason").isNull()))
-    merge_upsert(spark, objects, layout.bronze_objects, [OBJECT_KEY], _label(run.run_date))
+    objects = materialize(build_dimension(answers.where(F.col("reason").isNull())), "objects")
+    merge_upsert(spark, objects, layout.bronze_objects, [OBJECT_KEY], run_label(run.run_id))
     _checkpoint(stop_after, "bronze_objects")
-    append_batch(spark, facts, layout.bronze_fact, list(FACT_KEYS), run.run_date)
+    append_run(spark, facts, layout.bronze_fact, FACT_KEYS, run.run_id)
     _checkpoint(stop_after, "bronze_fact")
-    return scan_table(spark, layout.bronze_fact, facts.schema)
+    return scan_table(spark, layout.bronze_fact, facts.schema).drop(*ORIGIN)
 
 
 def silver_clean(
@@ -246,20 +252,21 @@ def silver_clean(
     """Clean the current bronze batch and the whole object table into silver."""
     fact_spec = load_spec(landed.specs, FACT_TABLE)
     object_spec = load_spec(landed.specs, OBJECT_TABLE)
-    bronze_schema = build_fact(run_entries(landed.feed, landed.responses, landed.runs, run_id=-1)).schema
+    bronze_schema = build_run_facts(run_entries(landed.feed, landed.responses, landed.runs, run_id=-1)).schema
     batch = scan_batch(scan_table(spark, layout.bronze_fact, bronze_schema), run.run_date)
-    checked = conform_checked(batch, fact_spec, rename_preset(FACT_TABLE))
-    write_quarantine(spark, checked.where(F.col("problem").isNotNull()), layout.fact_quarantine, run.run_date)
+    batch = batch.where(F.col("run_id") == F.lit(run.run_id))  # earlier runs of the date are cleaned already
+    checked = conform_checked(batch, fact_spec, rename_preset(FACT_TABLE), keep=ORIGIN)
+    write_quarantine(spark, checked.where(F.col("problem").isNotNull()), layout.fact_quarantine, run.run_id)
     good = checked.where(F.col("problem").isNull()).drop("problem")
-    label = _label(run.run_date)
+    label = run_label(run.run_id)
     object_schema = build_dimension(parse_documents(landed.lookups.limit(0))).schema
     bronze_objects = read_latest(spark, layout.bronze_objects, object_schema, upto=label)
-    cleaned = conform_table(bronze_objects, object_spec, rename_preset(OBJECT_TABLE))
+    cleaned = materialize(conform_table(bronze_objects, object_spec, rename_preset(OBJECT_TABLE)), "objects")
     merge_upsert(spark, cleaned, layout.silver_objects, [OBJECT_KEY], label)
     _checkpoint(stop_after, "silver_objects")
-    append_batch(spark, good, layout.silver_fact, list(FACT_KEYS), run.run_date)
+    append_run(spark, good, layout.silver_fact, FACT_KEYS, run.run_id)
     _checkpoint(stop_after, "silver_fact")
-    return scan_table(spark, layout.silver_fact, good.schema)
+    return scan_table(spark, layout.silver_fact, good.schema).drop(*ORIGIN)
 
 
 def gold_enrich(
@@ -267,12 +274,15 @@ def gold_enrich(
 ) -> DataFrame:
     """Enrich the current silver batch, join the objects, insert new rows into gold."""
     fact_schema, object_schema = silver_schemas(landed)
-    batch = scan_batch(scan_table(spark, layout.silver_fact, fact_schema), run.run_date)
-    objects = read_latest(spark, layout.silver_objects, object_schema, upto=_label(run.run_date))
-    rows = enrich(batch, objects, load_spec(landed.specs, GOLD_TABLE))
-    merge_insert_new(spark, rows, layout.gold, list(GOLD_KEYS), PARTITIONS)
+    stored = T.StructType(fact_schema.fields + T._parse_datatype_string(ORIGIN_SCHEMA).fields)
+    batch = scan_batch(scan_table(spark, layout.silver_fact, stored), run.run_date)
+    batch = batch.where(F.col("run_id") <= F.lit(run.run_id))
+    batch = in_batch_of(batch, F.lit(run.run_id)).withColumn("run_id", F.lit(run.run_id).cast("bigint"))
+    objects = read_latest(spark, layout.silver_objects, object_schema, upto=run_label(run.run_id))
+    rows = enrich(batch, objects, load_spec(landed.specs, GOLD_TABLE), keep=ORIGIN)
+    append_run(spark, rows, layout.gold, GOLD_KEYS, run.run_id)
     _checkpoint(stop_after, "gold")
-    return scan_table(spark, layout.gold, rows.schema)
+    return scan_table(spark, layout.gold, rows.schema).drop(*ORIGIN)
 
 
 def silver_schemas(landed: Landed) -> tuple[T.StructType, T.StructType]:
@@ -290,23 +300,27 @@ def incremental_run(
     layout: Layout,
     run_date,
     stop_after: str | None = None,
+    first_date: dt.date | None = None,
 ) -> DataFrame:
     """One full cycle for ``run_date``; returns the cursor after it.
 
-    The window comes from the cursor (latest window end, or the run date
-    when blank); the succeeded run with that date and window supplies the
-    data.  The cursor advances only after bronze, silver and gold succeed.
+    The window comes from the cursor: it starts at the latest window end, or
+    at ``first_date`` (the run date by default) when the cursor is blank.  The
+    succeeded run with that date and window supplies the data.  The cursor
+    advances only after bronze, silver and gold succeed.  A date whose runs
+    are all finished changes nothing; a second run of a date takes the next window.
     """
     cursor = read_cursor(spark, layout)
-    # The cursor holds one small row per finished window: read it once.
-    finished_rows = cursor.where(F.col("dataset") == DATASET).collect()
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
-    if any(r.run_date == day for r in finished_rows):
-        # the cycle of this run date already finished: replaying it is a no-op
-        return cursor
-    start = max((r.window_end for r in finished_rows), default=day)
-    window = Row(window_start=start, window_end=start + dt.timedelta(days=WINDOW_DAYS))
-    run = find_run(landed, run_date, window.window_start)
+    state = cursor.where(F.col("dataset") == DATASET).agg(
+        F.max("window_end").alias("last_end"), F.count_if(F.col("run_date") == F.lit(day)).alias("finished")
+    ).first()
+    start = state.last_end or first_date or day
+    run = find_run(landed, day, start)
+    if run is None:
+        if state.finished:
+            return cursor
+        raise ValueError(f"no succeeded run for {day} from {start}")
     bronze_load(spark, landed, layout, run, stop_after)
     silver_clean(spark, landed, layout, run, stop_after)
     gold_enrich(spark, landed, layout, run, stop_after)
@@ -319,12 +333,17 @@ def incremental_run(
     return read_cursor(spark, layout)
 
 
-def write_history(spark: SparkSession, history: History, layout: Layout, run_date) -> None:
-    """Store a computed history in the cycle's layout, as of ``run_date``."""
-    label = _label(run_date)
-    for df, path in ((history.bronze_fact, layout.bronze_fact), (history.silver_fact, layout.silver_fact)):
-        write_table(df, path, "overwrite", PARTITIONS, sort_by=[STAMP])
-    write_table(history.gold, layout.gold, "overwrite", PARTITIONS)
+def write_history(spark: SparkSession, history: History, layout: Layout, run_id: int) -> None:
+    """Store a computed history in the cycle's layout, as left by the run ``run_id``."""
+    label = run_label(run_id)
+    for rows, path in (
+        (history.bronze_rows, layout.bronze_fact),
+        (history.silver_rows, layout.silver_fact),
+        (history.gold_rows, layout.gold),
+    ):
+        write_table(rows, path, "overwrite", PARTITIONS, sort_by=["run_id"])
     write_table(history.bronze_objects, version_path(layout.bronze_objects, label), "overwrite")
     write_table(history.silver_objects, version_path(layout.silver_objects, label), "overwrite")
+    write_quarantine(spark, history.lookup_quarantine, layout.lookup_quarantine, run_id)
+    write_quarantine(spark, history.fact_quarantine, layout.fact_quarantine, run_id)
     write_table(history.cursor, layout.cursor, "overwrite")

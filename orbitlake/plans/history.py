@@ -37,11 +37,14 @@ from orbitlake.plans.stages import (
     GOLD_KEYS,
     OBJECT_COLUMNS,
     OBJECT_KEY,
+    ORIGIN,
     PARTITIONS,
+    STAMP,
     build_dimension,
-    build_fact,
+    build_run_facts,
     conform_checked,
     gold_columns,
+    in_batch_of,
     object_side,
     with_count_per_date,
     with_date_parts,
@@ -99,17 +102,31 @@ def object_versions(by_run: DataFrame, object_spec) -> DataFrame:
 
 @dataclass
 class History:
-    """End state of the tables after a sequence of runs."""
+    """End state of the tables after a sequence of runs.
 
-    bronze_fact: DataFrame
+    The ``_rows`` frames are as stored, with the origin of each row.
+    """
+
+    bronze_rows: DataFrame
     bronze_objects: DataFrame
-    silver_fact: DataFrame
+    silver_rows: DataFrame
     silver_objects: DataFrame
-    gold: DataFrame
+    gold_rows: DataFrame
     cursor: DataFrame
     fact_quarantine: DataFrame
     lookup_quarantine: DataFrame
-    last_run_date: object = None
+
+    @property
+    def bronze_fact(self) -> DataFrame:
+        return self.bronze_rows.drop(*ORIGIN)
+
+    @property
+    def silver_fact(self) -> DataFrame:
+        return self.silver_rows.drop(*ORIGIN)
+
+    @property
+    def gold(self) -> DataFrame:
+        return self.gold_rows.drop(*ORIGIN)
 
 
 @dataclass
@@ -124,6 +141,21 @@ class Base:
     last_run_id: int
 
 
+def gold_batches(silver: DataFrame, landed: Landed, runs: DataFrame, base: Base | None) -> DataFrame:
+    """Silver facts by the run that enriches them, which becomes their ``run_id``.
+
+    A run enriches all facts stamped with its date: its own and those of
+    earlier runs of that date.  The run log is a small control table.
+    """
+    if base is not None:
+        dates = runs.select(F.col("run_date").alias(STAMP)).distinct()
+        silver = silver.unionByName(base.silver_fact.join(dates, STAMP, "left_semi").select(*silver.columns))
+    own = landed.runs.where(F.col("status") == "succeeded").select("run_id", "run_date")
+    batches = own.join(runs.select(F.col("run_id").alias("batch_run"), "run_date"), "run_date").where("batch_run >= run_id")
+    facts = silver.join(batches.drop("run_date"), "run_id")
+    return in_batch_of(facts, F.col("batch_run")).drop("run_id").withColumnRenamed("batch_run", "run_id")
+
+
 def replay_history(
     landed: Landed,
     upto_run_id: int | None = None,
@@ -154,7 +186,7 @@ def replay_history(
     if base is not None:
         runs = runs.where(F.col("run_id") > F.lit(base.last_run_id))
     entries = run_entries(landed.feed, landed.responses, runs, statuses=None)
-    facts = build_fact(entries, carry=["run_id"])
+    facts = build_run_facts(entries)
 
     # bronze facts: first run per (approach time, id text), not yet stored
     bronze = keep_first_batch(facts, FACT_KEYS, "run_id")
@@ -178,7 +210,7 @@ def replay_history(
 
     # silver facts: clean, quarantine what does not convert, first batch per int key
     fact_spec = load_spec(landed.specs, FACT_TABLE)
-    checked = conform_checked(bronze, fact_spec, rename_preset(FACT_TABLE), keep=["run_id"])
+    checked = conform_checked(bronze, fact_spec, rename_preset(FACT_TABLE), keep=ORIGIN)
     quarantine = checked.where(F.col("problem").isNotNull())
     silver = keep_first_batch(checked.where(F.col("problem").isNull()).drop("problem"), FACT_KEYS, "run_id")
     if base is not None:
@@ -195,22 +227,22 @@ def replay_history(
 
     # gold: each batch with the objects as of its run, first batch per (date, id)
     gold_spec = load_spec(landed.specs, GOLD_TABLE)
-    batch = with_count_per_date(with_date_parts(silver), batch=["run_id"])
+    batch = with_count_per_date(with_date_parts(gold_batches(silver, landed, runs, base)), batch=["run_id"])
     asof = as_of_versions(batch, versions, OBJECT_KEY, "run_id", "version_run")
     dims = object_side(versions, batch, gold_spec, keep=["version_run"])
     joined = batch.join(asof, [OBJECT_KEY, "run_id"]).join(dims, [OBJECT_KEY, "version_run"])
-    gold_rows = gold_columns(joined, gold_spec, keep=["run_id"])
-    gold = keep_first_batch(gold_rows, GOLD_KEYS, "run_id").drop("run_id")
+    gold_rows = gold_columns(joined, gold_spec, keep=ORIGIN)
+    gold = keep_first_batch(gold_rows, GOLD_KEYS, "run_id")
     if base is not None:
         gold = insert_new(base.gold, gold, GOLD_KEYS, PARTITIONS)
 
     cursor = runs.select("dataset", "window_start", "window_end", "run_date")
     return History(
-        bronze_fact=bronze.drop("run_id"),
+        bronze_rows=bronze,
         bronze_objects=bronze_objects,
-        silver_fact=silver.drop("run_id"),
+        silver_rows=silver,
         silver_objects=silver_objects,
-        gold=gold,
+        gold_rows=gold,
         cursor=cursor,
         fact_quarantine=quarantine,
         lookup_quarantine=rejected,

@@ -43,6 +43,10 @@ GOLD_KEYS = ("approach_date", "neo_reference_id")
 OBJECT_KEY = "neo_reference_id"
 PARTITIONS = ("year", "month", "week")
 STAMP = "extraction_date"
+#: On stored rows, the run that inserted them and the landed element they come
+#: from.  Readers name the columns they want, so these stay out of results.
+ORIGIN = ("run_id", "entry_id", "element_position")
+ORIGIN_SCHEMA = "run_id bigint, entry_id bigint, element_position int"
 DATASET = "close_approach_data"
 
 OBJECT_COLUMNS = [
@@ -97,6 +101,19 @@ def build_fact(
     return out.select(*[quote(c) for c in first + rest])
 
 
+def build_run_facts(entries: DataFrame) -> DataFrame:
+    """:func:`build_fact` with the ``ORIGIN`` of each row."""
+    return build_fact(entries, carry=ORIGIN[:2], position=ORIGIN[2])
+
+
+def in_batch_of(facts: DataFrame, run) -> DataFrame:
+    """Facts that a run of their date enriches: rows without an approach time only in their own run.
+
+    Such rows have no key by which a second run of the date could know them.
+    """
+    return facts.where(F.col("approach_datetime").isNotNull() | (F.col("run_id") == run))
+
+
 def object_rows(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Flat object columns of each accepted document, plus ``keep`` columns."""
     return accepted.select(*keep, *document_columns("doc"))
@@ -197,15 +214,16 @@ def object_side(
 
 
 def enrich(
-    batch: DataFrame, objects: DataFrame, gold_spec: Sequence[SpecColumn]
+    batch: DataFrame, objects: DataFrame, gold_spec: Sequence[SpecColumn], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Measures, per-date counts and the join of a silver batch with objects.
 
     ``count_per_date`` counts the batch rows with a non-null id on each
     approach date before the join, so it includes facts that find no
     object.  The join is inner on the integer id: null or unknown ids drop.
-    Output columns and types follow ``gold_spec`` in position order.
+    Output columns and types follow ``gold_spec`` in position order, with the
+    ``keep`` columns of the batch at the end.
     """
     facts = with_count_per_date(with_date_parts(batch))
     joined = facts.join(object_side(objects, facts, gold_spec), OBJECT_KEY, "inner")
-    return gold_columns(joined, gold_spec)
+    return gold_columns(joined, gold_spec, keep)

@@ -8,6 +8,7 @@ on the shared overlap day with a new velocity, 1004 late on that day, and
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 
@@ -130,3 +131,27 @@ def test_stored_cycles_give_the_golden_gold(spark, landed, tmp_path):
     assert sorted(r.window_end for r in cursor.collect()) == [D(2024, 9, 30), D(2024, 10, 7)]
     gold = scan_table(spark, layout.gold, first.schema)
     assert rounded(gold.collect()) == rounded(EXPECTED)
+
+
+def test_two_runs_of_one_date_keep_both(spark, landed, tmp_path):
+    day = D(2024, 9, 23)
+    both = replace(landed, runs=spark.createDataFrame([(*r[:2], day, *r[3:]) for r in RUNS], RUNS_SCHEMA))
+    layout = cycle.Layout(str(tmp_path / "state"))
+    for _ in range(3):  # the third finds nothing left to do
+        cursor = cycle.incremental_run(spark, both, layout, day)
+    assert sorted(r.window_end for r in cursor.collect()) == [D(2024, 9, 30), D(2024, 10, 7)]
+    h = replay_history(both, materialize=False)
+    gold = rounded(scan_table(spark, layout.gold, h.gold.schema).collect())
+    # the later run counts all facts stamped with the date: 1002, 1003 and 1004 on the shared day
+    want = [(*r[:10], 3, *r[11:]) if r[0] == 1004 else r for r in EXPECTED]
+    assert gold == rounded(want) == rounded(h.gold.collect())
+    assert scan_table(spark, layout.bronze_fact, h.bronze_fact.schema).count() == 5
+
+
+def test_blank_cursor_starts_at_a_given_date(spark, landed, tmp_path):
+    late = replace(landed, runs=spark.createDataFrame([(*RUNS[0][:2], D(2024, 9, 25), *RUNS[0][3:])], RUNS_SCHEMA))
+    layout = cycle.Layout(str(tmp_path / "state"))
+    with pytest.raises(ValueError, match="no succeeded run"):
+        cycle.incremental_run(spark, late, layout, D(2024, 9, 25))
+    cursor = cycle.incremental_run(spark, late, layout, D(2024, 9, 25), first_date=D(2024, 9, 23))
+    assert [r.window_end for r in cursor.collect()] == [D(2024, 9, 30)]

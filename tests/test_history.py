@@ -5,8 +5,9 @@ import pytest
 
 from orbitlake.plans import cycle
 from orbitlake.plans.history import replay_history
+from orbitlake.plans.stages import PARTITIONS
 from orbitlake.sources.landed import Landed
-from orbitlake.sources.tables import read_latest, scan_table
+from orbitlake.sources.tables import read_latest, scan_table, write_table
 from orbitlake.streaming.drivers import stream_gold_batches
 
 RUNS = 3
@@ -47,7 +48,7 @@ def test_cycles_equal_replay_and_replay_adds_nothing(spark, landed, first_runs,
 def test_restart_after_stop_equals_one_cycle(spark, landed, first_runs, tmp_path, stop_after):
     layout = cycle.Layout(str(tmp_path / "state"))
     prev, target = first_runs[0], first_runs[1]
-    cycle.write_history(spark, replay_history(landed, prev.run_id), layout, prev.run_date)
+    cycle.write_history(spark, replay_history(landed, prev.run_id), layout, prev.run_id)
     with pytest.raises(cycle.CycleStopped):
         cycle.incremental_run(spark, landed, layout, target.run_date, stop_after=stop_after)
     assert cycle.read_cursor(spark, layout).count() == 1
@@ -71,3 +72,25 @@ def test_stream_of_runs_equals_replay(spark, landed, first_runs, tmp_path):
     # a restart from the checkpoint adds nothing
     gold2 = stream_gold_batches(spark, runs_dir, landed, layout, str(tmp_path / "ckpt"), max_files_per_trigger=1)
     same(gold2, h.gold)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_partly_stored_run_is_completed(spark, landed, first_runs, tmp_path, streamed):
+    prev, target = first_runs[0], first_runs[1]
+    layout = cycle.Layout(str(tmp_path / "state"))
+    cycle.write_history(spark, replay_history(landed, prev.run_id), layout, prev.run_id)
+    h = replay_history(landed, target.run_id)
+    for rows, path in ((h.bronze_rows, layout.bronze_fact), (h.silver_rows, layout.silver_fact), (h.gold_rows, layout.gold)):
+        part = rows.where((F.col("run_id") == target.run_id) & (F.col("entry_id") % 2 == 0))
+        assert part.count() > 0
+        write_table(part, path, "append", PARTITIONS)
+    if streamed:
+        runs_dir = str(tmp_path / "runs")
+        landed.runs.where(F.col("run_id") == target.run_id).write.parquet(runs_dir)
+        stream_gold_batches(spark, runs_dir, landed, layout, str(tmp_path / "ckpt"))
+    else:
+        cycle.incremental_run(spark, landed, layout, target.run_date)
+    same(scan_table(spark, layout.bronze_fact, h.bronze_fact.schema), h.bronze_fact)
+    same(scan_table(spark, layout.silver_fact, h.silver_fact.schema), h.silver_fact)
+    same(scan_table(spark, layout.gold, h.gold.schema), h.gold)
+    assert cycle.read_cursor(spark, layout).count() == 2
