@@ -30,11 +30,14 @@ class Pieces:
         self.unknown_id = sp.unk_id()
         self.automaton = ahocorasick.Automaton()
         scores = []
+        #: Neighbouring characters inside some piece.
+        self.joined: set[tuple[str, str]] = set()
         for i, piece in enumerate(self.text):
             if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
                 if SPACE in piece.lstrip(SPACE) or "\n" in piece[:-1] or "\n" in piece[1:]:
                     raise ValueError(f"piece {piece!r} reaches across words or lines")
                 self.automaton.add_word(piece, (len(piece), sp.get_score(i), i))
+                self.joined.update(zip(piece, piece[1:], strict=False))
                 scores.append(sp.get_score(i))
         self.automaton.make_automaton()
         self.unknown_score = min(scores) - UNKNOWN_PENALTY
@@ -49,6 +52,11 @@ class Pieces:
             raise ValueError("the model must put a space before a text")
         return [run[1:] for run in RUNS.findall(marked)]
 
+    def parts(self, marked: str) -> list[str]:
+        """The stretches of a word that no piece reaches across, such as its letters and the marks after them."""
+        cuts = [i for i, pair in enumerate(zip(marked, marked[1:], strict=False), 1) if pair not in self.joined]
+        return [marked[a:b] for a, b in zip([0, *cuts], [*cuts, len(marked)], strict=True)]
+
     def edges(self, marked: str) -> list[list[tuple[int, float, int]]]:
         """For each end in ``marked``: length, score and id of the pieces there, longest first.
 
