@@ -132,15 +132,15 @@ def _fillings(room: int, counts: np.ndarray, limit: int) -> list[Pattern]:
         if left < smallest:
             yield chosen
             return
-        least = len(lengths)
-        for k in range(max(start, int(np.searchsorted(-lengths, -left))), least):
-            steps -= 1
-            if steps < 0:
-                return
+        fits = int(np.searchsorted(-lengths, -left))
+        for k in range(max(start, fits), len(lengths)):
             length = int(lengths[k])
-            if chosen.count(length) < counts[length]:
-                yield from fill(left - length, k, (*chosen, length))
-        if not any(length <= left and chosen.count(int(length)) < counts[length] for length in lengths):
+            for times in range(min(int(counts[length]), left // length), 0, -1):
+                steps -= 1
+                if found and steps < 0:  # the first filling is always completed
+                    return
+                yield from fill(left - times * length, k + 1, chosen + (length,) * times)
+        if not any(chosen.count(length) < counts[length] for length in lengths[fits:].tolist()):
             yield chosen
 
     for chosen in fill(room, 0, ()):

@@ -84,6 +84,16 @@ def test_bin_completion_is_optimal(seed):
     assert all(sum(p) <= 10 for p, _ in plan) and sum(times for _, times in plan) == fewest(sizes, ())
 
 
+@pytest.mark.parametrize("pieces", [{1: 100_000}, {1: 50_000, 2: 30_000, 5: 7_000}, {1: 90_000, 3000: 10, 4096: 3}])
+def test_short_pieces_share_sequences(pieces):
+    counts = np.zeros(4097, np.int64)
+    counts[list(pieces)] = list(pieces.values())
+    plan = packing.complete_bins(counts, 4096)
+    packed = sum(times * np.bincount(pattern, minlength=4097) for pattern, times in plan)
+    assert (packed == counts).all() and all(sum(pattern) <= 4096 for pattern, _ in plan)
+    assert sum(times for _, times in plan) == -(-int(counts @ np.arange(4097)) // 4096)
+
+
 def test_packed_pieces_hold_the_tokenizer_ids(spark):
     path = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, want, bins = Tokenizer.from_file(str(path)), {}, defaultdict(list)
