@@ -97,5 +97,5 @@ def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The best segmentation of every document into pieces, and the second best's deficit."""
+    """The five best segmentations of every document into pieces."""
     return segmentation.encode_documents(_table(spark, base_dir, "documents"), piece_model())

@@ -63,10 +63,24 @@ def test_n_best_equals_all_segmentations():
         marked = "▁" + text.replace(" ", "▁")
         want = sorted((s for s, _ in every(marked, segmenter.pieces.edges(marked), len(marked))), reverse=True)[:6]
         got = segmenter.n_best(text, 6)
-        assert [s for s, _ in got] == want and {segmenter.decode(list(i)) for _, i in got} == {text}
+        assert [s for s, _ in got] == want and {segmenter.decode(np.frombuffer(i, "<u4").tolist()) for _, i in got} == {text}
         assert len({i for _, i in got}) == 6
 
 
+def test_documents_get_their_n_best_segmentations(spark):
+    segmenter, docs = segmentation.Segmenter(queries.piece_model()), documents(spark, TEXTS)
+    got = defaultdict(list)
+    for r in segmentation.encode_documents(docs, queries.piece_model()).orderBy("doc_id", "rank").collect():
+        assert r.round_trip
+        got[r.doc_id].append((r["rank"], r.score, r.n_pieces, r.ids_crc32))
+    for i, text in enumerate(TEXTS):
+        ranks, scores, sizes, checksums = zip(*got[i], strict=True)
+        best = segmenter.encode(text)[0]
+        assert ranks == tuple(range(1, 6 if text and text.strip() else len(ranks) + 1))
+        assert list(scores) == sorted(scores, reverse=True) and len(set(checksums)) == len(ranks)
+        assert (sizes[0], checksums[0]) == (len(best) // 4, zlib.crc32(best))
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_bin_completion_is_optimal(seed):
     rng = random.Random(seed)
