@@ -20,7 +20,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``(site, lines)``: hashes of the lines on more than ``max_ratio`` of a site's pages.
 
     Copies of a page count as one page.  A line must stand on ``min_pages``
@@ -37,7 +37,7 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_ratio: float =
     return repeated.groupBy("site").agg(F.collect_list("line").alias("lines"))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``docs`` with such lines removed from ``text``, in the same columns.
 
     Every row stays, repeated ones too.  A null text and the texts of rows
