@@ -33,19 +33,19 @@ MARGIN = 0.5
 Span = tuple[int, int, int]
 
 
-def labelled_strings(docs: DataFrame, max_documents: int = 5000) -> DataFrame:
+def labelled_strings(docs: DataFrame, max_random: int = 5000) -> DataFrame:
     """``(value, secret)``: random strings and ordinary identifiers to learn from.
 
-    Taken from about ``max_documents`` documents: their words of six or more
-    letters and digits that no pattern matches are ordinary; digests of their
-    ids, written in the usual alphabets, are random.
+    The words of six or more letters and digits that no pattern matches are
+    ordinary, in all documents.  Digests of the ids of about ``max_random``
+    documents, written in the usual alphabets, are random.
     """
-    some = bounded_sample(docs.select("doc_id", "text", F.lit(1).alias("any")), "any", max_documents)
+    some = bounded_sample(docs.select("doc_id", F.lit(1).alias("any")), "any", max_random)
     digest = F.sha2(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), 256)
     base64 = F.base64(F.unhex(digest))
     random = F.array(digest, F.upper(digest), base64, F.translate(base64, "+/=", ""), F.upper(F.translate(base64, "+/=", "")))
     word = F.explode(F.split(F.coalesce("text", F.lit("")), r"[^A-Za-z0-9+/_=-]+"))
-    ordinary = some.select(word.alias("value")).where(F.length("value") >= 6).where(~F.col("value").rlike("[0-9a-f]{16}|AKIA"))
+    ordinary = docs.select(word.alias("value")).where(F.length("value") >= 6).where(~F.col("value").rlike("[0-9a-f]{16}|AKIA"))
     return some.select(F.explode(random).alias("value"), F.lit(1).alias("secret")).unionByName(
         ordinary.select("value", F.lit(0).alias("secret"))
     )
@@ -55,14 +55,16 @@ def train(strings: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of neighbouring ASCII characters, random over ordinary.
 
     Two first-order Markov models with one added to each count; the driver
-    gets a row for each pair and label at most.
+    gets a row for each pair and label at most.  Words recur, so each is taken
+    apart once and its pairs count as often as the word.
     """
-    pairs = strings.select("secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"), "value")
+    values = strings.where("length(value) > 1").groupBy("secret", "value").agg(F.count("*").alias("n"))
+    pairs = values.select("secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"), "value", "n")
     counts = np.ones((2, 128, 128))
     two = F.substring(F.col("value"), F.col("i"), F.lit(2))
-    for row in pairs.where("length(value) > 1").groupBy("secret", two.alias("pair")).count().collect():
+    for row in pairs.groupBy("secret", two.alias("pair")).agg(F.sum("n").alias("n")).collect():
         if len(row.pair) == 2 and row.pair.isascii():
-            counts[row.secret, ord(row.pair[0]), ord(row.pair[1])] += row["count"]
+            counts[row.secret, ord(row.pair[0]), ord(row.pair[1])] += row.n
     chains = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (chains[1] - chains[0]).astype(np.float32)
 
