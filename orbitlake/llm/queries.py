@@ -9,16 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.llm import (
+    exact_copies,
     language_id,
     neighbours,
     packing,
     quality,
+    ranked_search,
     secret_scan,
     segmentation,
     simhash,
     site_lines,
     token_counts,
     toxicity,
+    whitening,
 )
 
 
@@ -99,3 +102,18 @@ def token_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_segmentations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five best segmentations of every document into pieces."""
     return segmentation.encode_documents(_table(spark, base_dir, "documents"), piece_model())
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components, each with unit variance."""
+    return whitening.whitened_components(_table(spark, base_dir, "embeddings"))
+
+
+def copies_of_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it stays."""
+    return exact_copies.copy_groups(_table(spark, base_dir, "documents"), all_digests=True)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
