@@ -45,6 +45,7 @@ from orbitlake.plans.stages import (
     conform_checked,
     enrich,
     in_batch_of,
+    one_object_per_id,
 )
 from orbitlake.session import materialize
 from orbitlake.sources.landed import Landed, run_entries
@@ -151,11 +152,15 @@ def append_run(spark: SparkSession, rows: DataFrame, path: str, keys, run_id: in
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, first_run: int) -> None:
-    """Append the rows that no run from ``first_run`` on has stored yet."""
-    if table_exists(spark, path):
+    """Append the rows that no run from ``first_run`` on has stored yet.
+
+    A first write that stopped halfway left no finished table: it starts again.
+    """
+    mode = "append" if table_exists(spark, path) else "overwrite"
+    if mode == "append":
         stored = scan_table(spark, path, rows.schema).where(F.col("run_id") >= F.lit(first_run))
         rows = insert_new(stored, rows, ORIGIN, null_safe=True)
-    write_table(rows, path, "append", PARTITIONS, sort_by=["run_id"])
+    write_table(rows, path, mode, PARTITIONS, sort_by=["run_id"])
 
 
 def write_quarantine(spark: SparkSession, rows: DataFrame, path: str, run_id: int) -> None:
@@ -238,7 +243,8 @@ def bronze_load(
         layout.lookup_quarantine,
         run.run_id,
     )
-    objects = materialize(build_dimension(answers.where(F.col("reason").isNull())), "objects")
+    objects = build_dimension(answers.where(F.col("reason").isNull()))
+    objects = materialize(objects.withColumn("run_id", F.lit(run.run_id).cast("bigint")), "objects")
     merge_upsert(spark, objects, layout.bronze_objects, [OBJECT_KEY], run_label(run.run_id))
     _checkpoint(stop_after, "bronze_objects")
     append_run(spark, facts, layout.bronze_fact, FACT_KEYS, run.run_id)
@@ -259,9 +265,8 @@ def silver_clean(
     write_quarantine(spark, checked.where(F.col("problem").isNotNull()), layout.fact_quarantine, run.run_id)
     good = checked.where(F.col("problem").isNull()).drop("problem")
     label = run_label(run.run_id)
-    object_schema = build_dimension(parse_documents(landed.lookups.limit(0))).schema
-    bronze_objects = read_latest(spark, layout.bronze_objects, object_schema, upto=label)
-    cleaned = materialize(conform_table(bronze_objects, object_spec, rename_preset(OBJECT_TABLE)), "objects")
+    bronze_objects = read_latest(spark, layout.bronze_objects, bronze_object_schema(landed), upto=label)
+    cleaned = materialize(one_object_per_id(bronze_objects, object_spec), "objects")
     merge_upsert(spark, cleaned, layout.silver_objects, [OBJECT_KEY], label)
     _checkpoint(stop_after, "silver_objects")
     append_run(spark, good, layout.silver_fact, FACT_KEYS, run.run_id)
@@ -285,6 +290,11 @@ def gold_enrich(
     return scan_table(spark, layout.gold, rows.schema).drop(*ORIGIN)
 
 
+def bronze_object_schema(landed: Landed) -> T.StructType:
+    """Schema of the bronze object table: its columns and the run that wrote each row."""
+    return build_dimension(parse_documents(landed.lookups.limit(0))).schema.add("run_id", T.LongType())
+
+
 def silver_schemas(landed: Landed) -> tuple[T.StructType, T.StructType]:
     """Schemas of the silver fact and object tables, from the specs."""
     empty_facts = build_fact(run_entries(landed.feed, landed.responses, landed.runs, run_id=-1))

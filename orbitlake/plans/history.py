@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitlake.operators.columns import conform_columns, conform_table, quote
+from orbitlake.operators.columns import quote
 from orbitlake.operators.merge import insert_new
 from orbitlake.plans.specs import FACT_TABLE, GOLD_TABLE, OBJECT_TABLE, load_spec, rename_preset
 from orbitlake.plans.stages import (
@@ -46,6 +46,7 @@ from orbitlake.plans.stages import (
     gold_columns,
     in_batch_of,
     object_side,
+    one_object_per_id,
     with_count_per_date,
     with_date_parts,
 )
@@ -94,10 +95,8 @@ def as_of_versions(facts: DataFrame, versions: DataFrame, key: str, batch: str,
 
 def object_versions(by_run: DataFrame, object_spec) -> DataFrame:
     """Cleaned object rows of every run, with the run as ``version_run``."""
-    cols = conform_columns(by_run, object_spec, rename_preset(OBJECT_TABLE))
-    return by_run.select(*cols, F.col("run_id").alias("version_run")).where(
-        F.col(OBJECT_KEY).isNotNull()
-    )
+    cleaned = one_object_per_id(by_run, object_spec, group=["run_id"])
+    return cleaned.select(*[c for c in cleaned.columns if c != "run_id"], F.col("run_id").alias("version_run"))
 
 
 @dataclass
@@ -204,9 +203,8 @@ def replay_history(
     values = [c for c in OBJECT_COLUMNS if c != OBJECT_KEY]
     all_versions = by_run
     if base is not None:
-        stored = base.bronze_objects.select(F.lit(-1).cast("bigint").alias("run_id"), *OBJECT_COLUMNS)
-        all_versions = stored.unionByName(by_run)
-    bronze_objects = latest_per_key(all_versions, OBJECT_KEY, ["run_id"], values)
+        all_versions = base.bronze_objects.select("run_id", *OBJECT_COLUMNS).unionByName(by_run)
+    bronze_objects = latest_per_key(all_versions, OBJECT_KEY, ["run_id"], [*values, "run_id"])
 
     # silver facts: clean, quarantine what does not convert, first batch per int key
     fact_spec = load_spec(landed.specs, FACT_TABLE)
@@ -223,7 +221,7 @@ def replay_history(
         versions = base.silver_objects.select(
             *versions.columns[:-1], F.lit(-1).cast("bigint").alias("version_run")
         ).unionByName(versions)
-    silver_objects = conform_table(bronze_objects, object_spec, rename_preset(OBJECT_TABLE))
+    silver_objects = one_object_per_id(bronze_objects, object_spec)
 
     # gold: each batch with the objects as of its run, first batch per (date, id)
     gold_spec = load_spec(landed.specs, GOLD_TABLE)

@@ -27,6 +27,7 @@ from orbitlake.functions.dates import (
 from orbitlake.functions.measures import albedo, midpoint
 from orbitlake.operators.columns import (
     SpecColumn,
+    cast_value,
     conform_columns,
     quote,
     rename_pattern,
@@ -153,7 +154,7 @@ def conform_checked(
         if src not in fields:
             raise ValueError(f"spec column {s.name!r} not in table")
         c = F.col(quote(src))
-        bad = c.isNotNull() & c.try_cast(spark_type_for(s.type, fields[src])).isNull()
+        bad = c.isNotNull() & cast_value(c, spark_type_for(s.type, fields[src]), strict=False).isNull()
         checks.append(F.when(bad, F.lit(f"{renamed(s.name, rx)}: not_convertible")))
     problem = F.coalesce(*checks) if checks else F.lit(None).cast("string")
     return df.select(
@@ -163,6 +164,23 @@ def conform_checked(
     )
 
 
+def one_object_per_id(objects: DataFrame, spec: Sequence[SpecColumn], group: Sequence[str] = ()) -> DataFrame:
+    """Object rows conformed to ``spec``, one per integer id (and ``group``).
+
+    ``objects`` are keyed by id text and carry ``run_id``.  Where several texts
+    convert to one integer, the row of the latest run counts, then that of the
+    text sorting last.  A text that does not convert gives no key, so its row
+    stays in ``objects`` only.
+    """
+    rows = objects.select(
+        *group, *conform_columns(objects, spec, "last"), F.struct("run_id", F.col(OBJECT_KEY)).alias("__latest")
+    ).where(F.col(OBJECT_KEY).isNotNull())
+    keys = [*group, OBJECT_KEY]
+    values = [c for c in rows.columns if c not in (*keys, "__latest")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "__latest").alias("__v"))
+    return latest.select(*keys, "__v.*").select(*rows.drop("__latest").columns)
+
+
 def with_date_parts(facts: DataFrame) -> DataFrame:
     """Add ``approach_date`` and ``approach_time`` (HH:mm:ss) of the approach."""
     return facts.withColumns(
