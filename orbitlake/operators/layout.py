@@ -4,19 +4,20 @@ Each reads a table and writes the same rows to a new folder (a plan never
 overwrites what it reads).  Clustering range-partitions on the partition
 columns plus the clustering key and sorts within tasks, so every file holds
 one partition's tight, non-overlapping key range and Parquet min/max
-statistics let filters skip files.  Compaction rebalances rows into tasks
-of a target size per partition folder.
+statistics let filters skip files.  Compaction puts whole small files of a
+partition folder together until they reach a target size.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.operators.columns import quote
-from orbitlake.sources.tables import count_files, scan_table, write_table
+from orbitlake.sources.tables import file_sizes, scan_table, write_table
 
 
 def clustering_bounds(df: DataFrame, column: str, buckets: int = 16, accuracy: int = 10000) -> DataFrame:
@@ -87,22 +88,24 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite a table's small files as fewer, larger ones in ``target``.
 
-    Rows are rebalanced by their partition values (one task per partition
-    folder unless a partition is larger than the target size, which adaptive
-    execution splits), so no partition gets more files than before.
+    Each new file takes over whole old files of one partition, as many as its
+    share of ``target_file_bytes`` asks for, so no partition gets more files
+    than before, and a large one is spread over several tasks.
     """
     df = scan_table(spark, source, schema)
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(target_file_bytes))
-    try:
-        out = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
-        write_table(out, target, "overwrite", list(partition_by), rebalance=False)
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+    sizes = file_sizes(spark, source)
+    files = max(1, -(-sum(sizes.values()) // target_file_bytes))
+    if partition_by:
+        folders = Counter()
+        for path, size in sizes.items():
+            folders[path.rsplit("/", 1)[0]] += size
+        pieces = -(-max(folders.values(), default=1) // target_file_bytes)
+        piece = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(max(1, pieces)))
+        tasks = max(files, min(len(folders), spark.sparkContext.defaultParallelism), 1)
+        out = df.withColumn("__piece", piece).repartition(tasks, *[quote(p) for p in partition_by], "__piece").drop("__piece")
+    else:
+        out = df.coalesce(files)
+    write_table(out, target, "overwrite", list(partition_by), rebalance=False)
     return scan_table(spark, target, schema or df.schema)
 
 
@@ -146,7 +149,3 @@ def file_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         aggs += [F.min(quote(c)).alias(f"min_{c}"), F.max(quote(c)).alias(f"max_{c}")]
     return df.select("*", F.col("_metadata.file_path").alias("file")).groupBy("file").agg(*aggs)
 
-
-def table_report(spark: SparkSession, path: str, schema=None) -> tuple[int, int]:
-    """(rows, data files) of a stored table."""
-    return scan_table(spark, path, schema).count(), count_files(spark, path)

@@ -327,3 +327,51 @@ with counted as (
 )
 select t as id_text, cast(n as bigint) as rows, problem from checked where problem is not null
 """
+
+
+def gold_batch_counts(silver: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """What became of each gold batch: its rows inserted, orphaned and repeated.
+
+    ``silver`` are the stored facts, whose extraction date is their batch, and
+    ``versions`` the cleaned objects of every run.  Each row counts once: as an
+    orphan if its object is unknown after the batch's last run, else as a
+    repeat if an earlier batch brought its date and id to gold, else as
+    inserted.  A null date equals nothing.
+    """
+    batches = runs.where(F.col("status") == "succeeded").groupBy("run_date").agg(F.max("run_id").alias("run_id"))
+    known = versions.groupBy("neo_reference_id").agg(F.min("version_run").alias("known_since"))
+    # rows that share batch, date and id share their fate
+    day = date_part("approach_datetime").alias("approach_date")
+    alike = silver.groupBy(F.col("extraction_date").alias("run_date"), day, "neo_reference_id").agg(F.count("*").alias("n"))
+    found = alike.join(batches, "run_date").join(known, "neo_reference_id", "left")
+    orphan = F.coalesce(F.col("known_since") > F.col("run_id"), F.lit(True))
+    first = F.min(F.when(~F.col("orphan"), F.col("run_date"))).over(Window.partitionBy("approach_date", "neo_reference_id"))
+    repeat = ~F.col("orphan") & F.col("approach_date").isNotNull() & (F.col("first") < F.col("run_date"))
+    labelled = found.withColumn("orphan", orphan).withColumn("first", first).withColumn("repeat", repeat)
+    total = lambda condition, name: F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+    counts = labelled.groupBy("run_date").agg(
+        F.sum("n").alias("batch_rows"),
+        total(~F.col("orphan") & ~F.col("repeat"), "inserted"),
+        total(F.col("orphan"), "orphans"),
+        total(F.col("repeat"), "repeats"),
+    )
+    names = ["batch_rows", "inserted", "orphans", "repeats"]
+    return batches.join(counts, "run_date", "left").select(
+        "run_date", "run_id", *[F.coalesce(n, F.lit(0)).alias(n) for n in names]
+    )
+
+
+def closest_approaches(gold: DataFrame, objects: DataFrame, places: int = 10) -> DataFrame:
+    """The approaches on the first ``places`` places of each week by distance, ties included.
+
+    Each task keeps only its own first places before the rows are shuffled.
+    The hazard flag is that of the object table now, null if it has none.
+    """
+    week = Window.partitionBy("year", "month", "week").orderBy("miss_distance")
+    dated = gold.where(F.col("miss_distance").isNotNull() & F.col("approach_date").isNotNull())
+    ranked = dated.withColumn("place", F.rank().over(week)).where(F.col("place") <= places)
+    hazard = objects.select("neo_reference_id", "is_potentially_hazardous_asteroid")
+    return ranked.join(hazard, "neo_reference_id", "left").select(
+        "year", "month", "week", "place", "neo_reference_id", "name", "is_potentially_hazardous_asteroid",
+        "miss_distance", "relative_velocity", "estimated_diameter_avg", "approach_date", "approach_time",
+    )

@@ -8,6 +8,7 @@ Table layout under a state root:
 * ``gold/near_earth_approaches``   enriched facts, partitioned
 * ``state/cursor``                 finished windows (dataset, window, run date)
 * ``quarantine/lookups``, ``quarantine/facts``  rejected rows, by run
+* ``landed/lookups``  answers of a service asked during a run, by run
 
 The run is the unit of every write, so each is safe to repeat and several runs
 may share a date.  Stored facts and gold rows carry the run that inserted them
@@ -21,6 +22,7 @@ point and run again ends in the state of one uninterrupted cycle.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -48,7 +50,8 @@ from orbitlake.plans.stages import (
     one_object_per_id,
 )
 from orbitlake.session import materialize
-from orbitlake.sources.landed import Landed, run_entries
+from orbitlake.sources.landed import Landed, lookup_keys, run_entries
+from orbitlake.sources.live import Service, land_answers
 from orbitlake.sources.payloads import parse_documents
 from orbitlake.sources.tables import (
     read_latest,
@@ -112,6 +115,10 @@ class Layout:
     def lookup_quarantine(self) -> str:
         return self.path("quarantine", "lookups")
 
+    @property
+    def live_answers(self) -> str:
+        return self.path("landed", "lookups")
+
     @property
     def fact_quarantine(self) -> str:
         return self.path("quarantine", "facts")
@@ -229,23 +236,56 @@ def check_pages(landed: Landed, run_id: int) -> None:
         raise RuntimeError(f"feed pages of run {run_id} did not all land; window not advanced")
 
 
-def bronze_load(
-    spark: SparkSession, landed: Landed, layout: Layout, run: Row, stop_after: str | None = None
-) -> DataFrame:
-    """Load a run's facts (insert-only) and objects (upsert) into bronze."""
-    check_pages(landed, run.run_id)
-    entries = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run.run_id)
-    facts = build_run_facts(entries)
-    answers = parse_documents(landed.lookups.where(F.col("run_id") == F.lit(run.run_id)))
+def load_objects(
+    spark: SparkSession, layout: Layout, run_id: int, lookups: DataFrame, latest: Sequence[str] = ("fetched_at", "lookup_id")
+) -> None:
+    """Upsert a run's accepted lookup answers into the bronze objects; set the others aside with a reason."""
+    answers = parse_documents(lookups)
     write_quarantine(
         spark,
         answers.where(F.col("reason").isNotNull()).select("lookup_id", "run_id", "requested_id", "http_status", "reason"),
         layout.lookup_quarantine,
-        run.run_id,
+        run_id,
     )
-    objects = build_dimension(answers.where(F.col("reason").isNull()))
-    objects = materialize(objects.withColumn("run_id", F.lit(run.run_id).cast("bigint")), "objects")
-    merge_upsert(spark, objects, layout.bronze_objects, [OBJECT_KEY], run_label(run.run_id))
+    objects = build_dimension(answers.where(F.col("reason").isNull()), latest=latest)
+    objects = materialize(objects.withColumn("run_id", F.lit(run_id).cast("bigint")), "objects")
+    merge_upsert(spark, objects, layout.bronze_objects, [OBJECT_KEY], run_label(run_id))
+
+
+def load_live_objects(spark: SparkSession, landed: Landed, layout: Layout, run_id: int, service: Service) -> None:
+    """Ask a service for the objects of a run's new facts and load the answers.
+
+    Each distinct id text is asked for once.  The answers are stored before
+    they are parsed, so neither a recomputed plan nor a rerun asks again.  If
+    several documents carry one id, that of the requested text sorting last counts.
+    """
+    path = f"{layout.live_answers}/run={run_label(run_id)}"
+    if not table_exists(spark, path):
+        entries = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run_id)
+        land_answers(service(lookup_keys(entries)), path, run_id)
+    stored = scan_table(spark, path).withColumn("lookup_id", F.lit(None).cast("bigint"))
+    load_objects(spark, layout, run_id, stored, latest=["requested_id"])
+
+
+def bronze_load(
+    spark: SparkSession,
+    landed: Landed,
+    layout: Layout,
+    run: Row,
+    stop_after: str | None = None,
+    service: Service | None = None,
+) -> DataFrame:
+    """Load a run's facts (insert-only) and objects (upsert) into bronze.
+
+    Objects come from the landed lookup answers, or from ``service`` if given.
+    """
+    check_pages(landed, run.run_id)
+    entries = run_entries(landed.feed, landed.responses, landed.runs, statuses=None, run_id=run.run_id)
+    facts = build_run_facts(entries)
+    if service is None:
+        load_objects(spark, layout, run.run_id, landed.lookups.where(F.col("run_id") == F.lit(run.run_id)))
+    else:
+        load_live_objects(spark, landed, layout, run.run_id, service)
     _checkpoint(stop_after, "bronze_objects")
     append_run(spark, facts, layout.bronze_fact, FACT_KEYS, run.run_id)
     _checkpoint(stop_after, "bronze_fact")
@@ -311,6 +351,7 @@ def incremental_run(
     run_date,
     stop_after: str | None = None,
     first_date: dt.date | None = None,
+    service: Service | None = None,
 ) -> DataFrame:
     """One full cycle for ``run_date``; returns the cursor after it.
 
@@ -319,6 +360,7 @@ def incremental_run(
     succeeded run with that date and window supplies the data.  The cursor
     advances only after bronze, silver and gold succeed.  A date whose runs
     are all finished changes nothing; a second run of a date takes the next window.
+    With ``service`` the run's objects are looked up there instead of in the landed answers.
     """
     cursor = read_cursor(spark, layout)
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
@@ -331,7 +373,7 @@ def incremental_run(
         if state.finished:
             return cursor
         raise ValueError(f"no succeeded run for {day} from {start}")
-    bronze_load(spark, landed, layout, run, stop_after)
+    bronze_load(spark, landed, layout, run, stop_after, service)
     silver_clean(spark, landed, layout, run, stop_after)
     gold_enrich(spark, landed, layout, run, stop_after)
     finished = spark.createDataFrame(

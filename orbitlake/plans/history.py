@@ -104,6 +104,7 @@ class History:
     """End state of the tables after a sequence of runs.
 
     The ``_rows`` frames are as stored, with the origin of each row.
+    ``object_versions`` are the cleaned objects of every run (``version_run``).
     """
 
     bronze_rows: DataFrame
@@ -111,6 +112,7 @@ class History:
     silver_rows: DataFrame
     silver_objects: DataFrame
     gold_rows: DataFrame
+    object_versions: DataFrame
     cursor: DataFrame
     fact_quarantine: DataFrame
     lookup_quarantine: DataFrame
@@ -241,6 +243,7 @@ def replay_history(
         silver_rows=silver,
         silver_objects=silver_objects,
         gold_rows=gold,
+        object_versions=versions,
         cursor=cursor,
         fact_quarantine=quarantine,
         lookup_quarantine=rejected,

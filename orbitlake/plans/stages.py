@@ -120,21 +120,24 @@ def object_rows(accepted: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return accepted.select(*keep, *document_columns("doc"))
 
 
-def build_dimension(accepted: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+def build_dimension(
+    accepted: DataFrame, group: Sequence[str] = (), latest: Sequence[str] = ("fetched_at", "lookup_id")
+) -> DataFrame:
     """One flat object row per document id (per ``group``), latest answer wins.
 
-    The latest ``fetched_at`` wins, ties by larger ``lookup_id``.  Chosen
+    The latest ``fetched_at`` wins, ties by larger ``lookup_id``, unless
+    ``latest`` names other columns.  Chosen
     with ``max_by`` in a grouped aggregate, which combines map-side, so an
     id answered many times never gathers its answers in one task.
     """
-    flat = object_rows(accepted, [*group, "fetched_at", "lookup_id"])
-    latest = flat.groupBy(*group, "neo_reference_id").agg(
+    flat = object_rows(accepted, [*group, *latest])
+    newest = flat.groupBy(*group, "neo_reference_id").agg(
         F.max_by(
             F.struct(*[quote(c) for c in OBJECT_COLUMNS if c != "neo_reference_id"]),
-            F.struct("fetched_at", "lookup_id"),
+            F.struct(*latest),
         ).alias("__doc")
     )
-    return latest.select(*group, "neo_reference_id", "__doc.*")
+    return newest.select(*group, "neo_reference_id", "__doc.*")
 
 
 def conform_checked(

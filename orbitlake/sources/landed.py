@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LANDED_TABLES = ("neo_feed", "feed_responses", "neo_lookups", "extract_runs", "column_specs")
 
@@ -151,8 +152,6 @@ def unnest_feed(pages: DataFrame, approach_type, body: str = "body", field: str
     row; an envelope that is not JSON fails the job, so a broken page never
     passes as an empty one.
     """
-    from pyspark.sql import types as T
-
     obj = T.StructType(
         [
             T.StructField("neo_reference_id", T.StringType()),
@@ -189,3 +188,38 @@ def unnest_feed(pages: DataFrame, approach_type, body: str = "body", field: str
         "o.is_potentially_hazardous_asteroid",
         approach_count("o.close_approach_data").alias("approach_count"),
     )
+
+
+def raw_feed_entries(
+    answers: DataFrame, approach_type, body: str = "body", field: str = "near_earth_objects"
+) -> DataFrame:
+    """The objects listed by raw feed answers, under dates or as one plain list.
+
+    ``answers`` holds ``http_status`` and the answer's text.  One row per listed
+    object: the other columns of ``answers``, ``neo_reference_id`` and
+    ``close_approach_data``.  Answers with another status than 200 give no
+    rows.  One with 200 that is not JSON, or lists objects in neither way, fails
+    the job, so that no window is skipped unnoticed.
+    """
+    obj = T.StructType(
+        [T.StructField("neo_reference_id", T.StringType()), T.StructField("close_approach_data", approach_type)]
+    )
+    envelope = T.StructType([T.StructField(field, T.StringType()), T.StructField("_corrupt_record", T.StringType())])
+    carried = [c for c in answers.columns if c not in (body, "http_status")]
+    # read as text first: its first character tells a map from a list
+    parsed = answers.where(F.col("http_status") == 200).select(
+        *carried, F.from_json(body, envelope, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("__page")
+    )
+    listed = F.ltrim(F.col("__page").getField(field))
+    by_date = F.flatten(F.map_values(F.from_json(listed, T.MapType(T.StringType(), T.ArrayType(obj)))))
+    broken = F.col("__page").isNull() | F.col("__page._corrupt_record").isNotNull()
+    fail = F.raise_error(F.lit("a feed answer with status 200 does not list objects in JSON")).cast(T.ArrayType(obj))
+    objects = (
+        F.when(broken, fail)
+        .when(listed.isNull(), F.lit(None))
+        .when(F.left(listed, F.lit(1)) == "{", by_date)
+        .when(F.left(listed, F.lit(1)) == "[", F.from_json(listed, T.ArrayType(obj)))
+        .otherwise(fail)
+    )
+    rows = parsed.select(*carried, F.explode(objects).alias("__object"))
+    return rows.select(*carried, "__object.neo_reference_id", "__object.close_approach_data")

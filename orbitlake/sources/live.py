@@ -26,6 +26,9 @@ ANSWER_SCHEMA = (
 )
 
 Fetch = Callable[[str], tuple[int, str, str]]
+#: Answers (``ANSWER_SCHEMA``) for a frame of distinct keys, as
+#: ``lambda keys: fetch_by_key(keys, fetch)`` gives them.
+Service = Callable[[DataFrame], DataFrame]
 
 
 def fetch_by_key(keys: DataFrame, fetch: Fetch, key: str = "neo_reference_id", partitions: int = 8) -> DataFrame:

@@ -36,21 +36,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under ``path`` (recursively), skipping hidden and marker files."""
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Data files under ``path`` (recursively) with their bytes, skipping hidden and marker files."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
-        return []
+        return {}
     it = fs.listFiles(p, True)
-    out = []
+    out = {}
     while it.hasNext():
         st = it.next()
         name = st.getPath().getName()
         if not name.startswith(("_", ".")):
-            out.append(st.getPath().toString())
+            out[st.getPath().toString()] = st.getLen()
     return out
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files under ``path``."""
+    return list(file_sizes(spark, path))
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, sorted, without hidden ones."""
+    fs, p = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """Number of data files of a stored table (file-system metadata only)."""
     return len(data_files(spark, path))
@@ -92,6 +104,16 @@ def write_table(
     w.save(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Replace the partitions of a stored Parquet table that ``df`` has rows of; the others stay.
+
+    ``df`` must not read the table itself.
+    """
+    rows = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    w = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w.partitionBy(*partition_by).parquet(path)
+
+
 def scan_table(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
