@@ -25,6 +25,7 @@ from orbitlake.functions.measures import albedo, count_matching, midpoint
 from orbitlake.operators import layout as lay
 from orbitlake.operators.columns import (
     cast_columns,
+    cast_value,
     conform_columns,
     conform_table,
     insert_column,
@@ -51,6 +52,7 @@ from orbitlake.sources.payloads import (
     DOCUMENT_FIELDS,
     EARTH,
     accepted_documents,
+    skip_bad_payloads,
 )
 from orbitlake.sources.payloads import lookup_quarantine as quarantine_of
 from orbitlake.sources.tables import (
@@ -255,8 +257,8 @@ def midpoint_job(spark: SparkSession, base_dir: str) -> DataFrame:
     km = F.col("doc.estimated_diameter.kilometers")
     return a.select(
         "lookup_id",
-        midpoint(km.getField("estimated_diameter_min").try_cast("float"),
-                 km.getField("estimated_diameter_max").try_cast("float")).alias("estimated_diameter_avg"),
+        midpoint(cast_value(km.getField("estimated_diameter_min"), "float", strict=False),
+                 cast_value(km.getField("estimated_diameter_max"), "float", strict=False)).alias("estimated_diameter_avg"),
     )
 
 
@@ -264,9 +266,9 @@ def albedo_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Albedo of each accepted document from mean diameter and magnitude."""
     a = accepted(Landed.load(spark, base_dir))
     km = F.col("doc.estimated_diameter.kilometers")
-    d = midpoint(km.getField("estimated_diameter_min").try_cast("float"),
-                 km.getField("estimated_diameter_max").try_cast("float"))
-    h = F.col("doc.absolute_magnitude_h").try_cast("float")
+    d = midpoint(cast_value(km.getField("estimated_diameter_min"), "float", strict=False),
+                 cast_value(km.getField("estimated_diameter_max"), "float", strict=False))
+    h = cast_value(F.col("doc.absolute_magnitude_h"), "float", strict=False)
     return a.select("lookup_id", albedo(d, h).alias("albedo"))
 
 
@@ -351,7 +353,8 @@ def keyed_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def skip_bad_payloads_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted lookup answers with the document's object id."""
-    a = accepted(Landed.load(spark, base_dir))
+    lookups = Landed.load(spark, base_dir).lookups
+    a = skip_bad_payloads(lookups, scratch_dir(spark, "lookup_quarantine"))
     return a.select(
         "lookup_id", "run_id", "requested_id", "fetched_at",
         F.col("doc.neo_reference_id").alias("neo_reference_id"),

@@ -62,18 +62,21 @@ def cluster_table(
     key: str,
     partition_by: Sequence[str] = (),
     schema=None,
-    files_per_partition: int = 1,
+    target_file_bytes: int = 128 * 1024 * 1024,
 ) -> DataFrame:
     """Rewrite a table to ``target`` clustered by ``key`` within its partitions.
 
     Range partitioning on (partitions, key) gives each task a contiguous key
-    range, so within a partition folder files hold non-overlapping ranges.
+    range, so within a partition folder files hold non-overlapping ranges.  There
+    is a range for every ``target_file_bytes``, and one per core at least; a key
+    value with more rows than that is split further by their contents.
     Returns the rewritten table read back.
     """
     df = scan_table(spark, source, schema)
     parts = [quote(p) for p in partition_by]
-    n = max(1, spark.sparkContext.defaultParallelism * files_per_partition)
-    out = df.repartitionByRange(n, *parts, quote(key)).sortWithinPartitions(*parts, quote(key))
+    n = max(spark.sparkContext.defaultParallelism, -(-sum(file_sizes(spark, source).values()) // target_file_bytes))
+    contents = F.xxhash64(*[quote(c) for c in df.columns])
+    out = df.repartitionByRange(n, *parts, quote(key), contents).sortWithinPartitions(*parts, quote(key))
     write_table(out, target, "overwrite", list(partition_by), rebalance=False)
     return scan_table(spark, target, schema or df.schema)
 

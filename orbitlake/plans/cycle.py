@@ -298,7 +298,7 @@ def silver_clean(
     """Clean the current bronze batch and the whole object table into silver."""
     fact_spec = load_spec(landed.specs, FACT_TABLE)
     object_spec = load_spec(landed.specs, OBJECT_TABLE)
-    bronze_schema = build_run_facts(run_entries(landed.feed, landed.responses, landed.runs, run_id=-1)).schema
+    bronze_schema = build_run_facts(entries_shape(landed)).schema
     batch = scan_batch(scan_table(spark, layout.bronze_fact, bronze_schema), run.run_date)
     batch = batch.where(F.col("run_id") == F.lit(run.run_id))  # earlier runs of the date are cleaned already
     checked = conform_checked(batch, fact_spec, rename_preset(FACT_TABLE), keep=ORIGIN)
@@ -330,6 +330,12 @@ def gold_enrich(
     return scan_table(spark, layout.gold, rows.schema).drop(*ORIGIN)
 
 
+def entries_shape(landed: Landed) -> DataFrame:
+    """A frame with the columns of a run's entries, to learn schemas from without a job."""
+    run = {"run_id": F.lit(None).cast("bigint"), "run_date": F.lit(None).cast("date")}
+    return landed.feed.limit(0).withColumns(run)
+
+
 def bronze_object_schema(landed: Landed) -> T.StructType:
     """Schema of the bronze object table: its columns and the run that wrote each row."""
     return build_dimension(parse_documents(landed.lookups.limit(0))).schema.add("run_id", T.LongType())
@@ -337,7 +343,7 @@ def bronze_object_schema(landed: Landed) -> T.StructType:
 
 def silver_schemas(landed: Landed) -> tuple[T.StructType, T.StructType]:
     """Schemas of the silver fact and object tables, from the specs."""
-    empty_facts = build_fact(run_entries(landed.feed, landed.responses, landed.runs, run_id=-1))
+    empty_facts = build_fact(entries_shape(landed))
     facts = conform_table(empty_facts, load_spec(landed.specs, FACT_TABLE), rename_preset(FACT_TABLE))
     empty_objects = build_dimension(parse_documents(landed.lookups.limit(0)))
     objects = conform_table(empty_objects, load_spec(landed.specs, OBJECT_TABLE), rename_preset(OBJECT_TABLE))

@@ -13,10 +13,8 @@ state has a closed form over all runs at once:
 * gold: each silver batch joined with the objects as of its run, then the
   first batch per (approach date, id).
 
-"First batch wins" is a grouped ``min`` joined back on (key, batch): the
-aggregate combines map-side and the join is an equi-join, so a hot key is
-split by adaptive skew handling instead of gathered by a window.  The
-objects as of a run come from a window per id over its (run, document
+"First batch wins" is a window over the listings of one approach, which are
+few however often its object is listed.  The objects as of a run come from a window per id over its (run, document
 version) pairs, whose size is bounded by the number of runs.
 """
 
@@ -59,13 +57,15 @@ def keep_first_batch(df: DataFrame, keys: Sequence[str], batch: str) -> DataFram
     """Rows of the first ``batch`` of each key; rows with a null key all stay.
 
     Equivalent to appending the batches in order with an insert-only merge
-    on ``keys`` (null never matches), and to replaying that merge.
+    on ``keys`` (null never matches), and to replaying that merge.  The rows are
+    read and shuffled once; a key's group holds the listings of one approach.
+    Rows with a null key are spread by their contents instead of meeting in one task.
     """
     has_null = reduce(lambda a, b: a | b, [F.col(quote(k)).isNull() for k in keys])
-    keyed = df.where(~has_null)
-    firsts = keyed.groupBy(*[quote(k) for k in keys]).agg(F.min(quote(batch)).alias(batch))
-    first_rows = keyed.join(firsts, [*keys, batch], "inner").select(*[quote(c) for c in df.columns])
-    return first_rows.unionByName(df.where(has_null))
+    spread = F.when(has_null, F.xxhash64(*[quote(c) for c in df.columns]))
+    first = F.min(quote(batch)).over(Window.partitionBy(*[quote(k) for k in keys], spread))
+    marked = df.withColumn("__first", first)
+    return marked.where(has_null | (F.col(quote(batch)) == F.col("__first"))).drop("__first")
 
 
 def latest_per_key(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:

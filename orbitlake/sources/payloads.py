@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitlake.functions.measures import count_matching
-from orbitlake.operators.nested import flatten_structs
+from orbitlake.sources.tables import write_table
 
 CORRUPT = "_corrupt_record"
 
@@ -71,9 +71,10 @@ DOCUMENT_FIELDS = [
     "close_approach_data",
 ]
 
-# A JSON number after a key.  Put in quotes, it is read as text with the
-# document's own digits; an escaped quote is inside a text and starts no key.
-BARE_NUMBER = r'''((?<!\\)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'''
+# A JSON number after one of the numeric keys that objects use.  Put in quotes,
+# it is read as text with the document's own digits; an escaped quote is inside
+# a text and starts no key.
+BARE_NUMBER = r'''("(?:absolute_magnitude_h|estimated_diameter_min|estimated_diameter_max)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'''
 
 # Orbiting body whose approaches are counted.
 EARTH = "Earth"
@@ -114,17 +115,10 @@ def accepted_documents(lookups: DataFrame) -> DataFrame:
     return parse_documents(lookups).where(F.col("reason").isNull()).drop("reason")
 
 
-def skip_bad_payloads(lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lookups into (accepted, rejected); each row lands in exactly one.
-
-    Accepted rows carry ``doc``; rejected rows carry ``reason``.  Both come
-    from one parse, so a caller that writes both should cache or persist the
-    parsed frame first.
-    """
-    parsed = parse_documents(lookups)
-    good = parsed.where(F.col("reason").isNull()).drop("reason")
-    bad = parsed.where(F.col("reason").isNotNull()).drop("doc")
-    return good, bad
+def skip_bad_payloads(lookups: DataFrame, quarantine: str) -> DataFrame:
+    """The accepted lookups; the others are written to ``quarantine`` with their reason."""
+    write_table(lookup_quarantine(lookups), quarantine, "overwrite")
+    return accepted_documents(lookups)
 
 
 def lookup_quarantine(lookups: DataFrame) -> DataFrame:
@@ -163,8 +157,3 @@ def document_columns(doc: str = "doc") -> list[Column]:
             "approaches_to_earth"
         ),
     ]
-
-
-def flatten_documents(accepted: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus every leaf of ``doc`` named by its path."""
-    return flatten_structs(accepted.select(*keep, "doc.*"))
