@@ -57,8 +57,7 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely every document is toxic; a third of the labels is held out from training."""
     docs = _table(spark, base_dir, "documents")
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
-    labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(toxicity.with_labels(docs, _table(spark, base_dir, "labels").where(~held_out)))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -40,6 +40,24 @@ def test_toxic_passage_in_a_long_text(spark):
     assert model.probability(None) == model.probability("") < 0.5
 
 
+def test_rare_toxic_words_of_every_language(spark):
+    # made-up words: each language has its own ordinary ones, and two that only five toxic texts hold
+    rng, languages = random.Random(8), ["ab", "cde", "fgh", "ijk"]
+    usual = {lang: ["".join(rng.choices(lang + "mnop", k=5)) for _ in range(80)] for lang in languages}
+    text = lambda lang, toxic: " ".join([*rng.choices(usual[lang], k=40), *[f"vile{lang}", f"foul{lang}"][: 2 * toxic]])
+    docs = [(i, text(languages[i % 4], i < 24)) for i in range(800)]
+    labels = [(i, int(i < 24)) for i in range(799)] + [(0, 0), (0, 1), (None, 1), (5000, 1), (799, None)]
+    labelled = toxicity.with_labels(
+        spark.createDataFrame([*docs, (None, "no id"), (-1, "no label")], "doc_id long, text string"),
+        spark.createDataFrame(labels, "doc_id long, toxic int"),
+    )
+    assert sorted((r.doc_id, r.toxic) for r in labelled.collect()) == [(i, int(i < 24)) for i in range(799)]
+    model = toxicity.train(labelled)
+    for lang in languages:
+        assert model.probability(text(lang, True)) > 0.7 > model.probability(text(lang, False))
+    assert toxicity.train(labelled.where("toxic = 0")).probability("any") == toxicity.train(labelled.limit(0)).probability(None) == 0.5
+
+
 def test_tokens_equal_the_unigram_tokenizer(spark):
     counter, segmenter = token_counts.TokenCounter(queries.piece_model()), segmentation.Segmenter(queries.piece_model())
     sp = segmenter.pieces.processor
