@@ -51,10 +51,14 @@ class WordIds:
             if len(known) > self.capacity:
                 known.clear()
         here = set().union(*split)
-        parts = {word: self._parts(word) for word in here.difference(self.words)}
-        self._learn({part for pair in parts.values() for part in pair}.difference(self.bare))
-        for word, (stem, end) in parts.items():
-            self.words[word] = self.bare[stem] + self.bare[end] if end else self.bare[stem]
+        new = here.difference(self.words)
+        marked = {word for word in new if word.endswith((".", ",")) and _ends_in_letter(word[:-1])}
+        whole, ended = list(new - marked), list(marked)
+        bare, stems = _lowered(whole), _lowered([word[:-1] for word in ended])
+        self._learn({*bare, *stems, ".", ","}.difference(self.bare))
+        self.words.update(zip(whole, map(self.bare.__getitem__, bare), strict=True))
+        for word, stem in zip(ended, stems, strict=True):
+            self.words[word] = self.bare[stem] + self.bare[word[-1]]
         ids = {word: self.words[word] for word in here}
         return (b"".join(map(ids.__getitem__, words)) for words in split)
 
@@ -74,14 +78,20 @@ class WordIds:
         for word, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
             self.bare[word] = np.array(found.ids, "<u4").tobytes()
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word in lower case and the full stop or comma at its end."""
-        if "<" in word:  # may hold a special token, which is told by its case
-            return word, ""
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            return (word[:-1].lower() if word.isascii() else word[:-1]), word[-1]
-        return (word.lower() if word.isascii() else word), ""
+
+def _ends_in_letter(word: str) -> bool:
+    """Whether a mark behind the word is a token of its own.
+
+    Lower-casing can put an accent behind the last letter, which a mark would
+    join.  A word with ``<`` may hold a special token, so it stays whole.
+    """
+    return word[-1:].lower()[-1:].isalpha() and "<" not in word
+
+
+def _lowered(words: list[str]) -> list[str]:
+    """The words with those in ASCII in lower case, as most differ in case only; none has a line break."""
+    plain = [word if word.isascii() and "<" not in word else "" for word in words]
+    return [low or word for low, word in zip("\n".join(plain).lower().split("\n"), words, strict=False)]
 
 
 @lru_cache(maxsize=1)
