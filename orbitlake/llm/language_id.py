@@ -96,7 +96,7 @@ class Scorer:
         as neighbouring words aren't independent evidence.
         """
         words = WORD.findall(text.lower()) if text else []
-        if not self.model.languages or not any(map(str.isalpha, words)):
+        if not self.model.languages or not any(map(str.isalpha, "".join(words))):
             return "und", 0.0
         rows = list(map(self.model.words.get, words))
         total = self.model.scores[[row for row in rows if row is not None]].sum(axis=0)

@@ -89,15 +89,17 @@ def find_secrets(text: str, ratios: np.ndarray | None = None) -> list[Span]:
     for start, end in runs:
         spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, start, end)]
         spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
-    if ratios is not None:
-        spans += [
-            (start, 3, end)
-            for start, end in runs
-            if end - start >= RANDOM_LENGTH
-            and not any(a < end and start < b for a, _, b in spans)
-            and is_random(text[start:end], ratios)
-        ]
-    return sorted(spans)
+    spans.sort()
+    if ratios is None:
+        return spans
+    found, at, reach = [], 0, 0  # reach: where the patterns' spans before the end of a run end
+    for start, end in runs:
+        while at < len(spans) and spans[at][0] < end:
+            reach = max(reach, spans[at][2])
+            at += 1
+        if reach <= start and end - start >= RANDOM_LENGTH and is_random(text[start:end], ratios):
+            found.append((start, 3, end))
+    return sorted(spans + found)
 
 
 def _written(spans: list[Span]) -> str:

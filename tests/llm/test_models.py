@@ -27,6 +27,7 @@ def test_languages_of_held_out_texts(spark):
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     predict = language_id.Scorer(model).predict
     assert [predict(t)[0] for t in ("the house", "nichts hauser", "12 ½ !", None, "")] == ["en", "de", "und", "und", "und"]
+    assert predict("m²")[0] != "und"  # a letter, though no whole word of letters
     empty = language_id.train(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert language_id.Scorer(empty).predict("text") == ("und", 0.0)
 
