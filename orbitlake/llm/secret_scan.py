@@ -28,7 +28,9 @@ LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 RANDOM_LENGTH = 20
-MARGIN = 0.5
+MARGIN = 1.0
+#: Lines drawn with the characters that join words, as identifiers and headings hold them.
+RULERS = "___---===+++///"
 
 Span = tuple[int, int, int]
 
@@ -51,14 +53,26 @@ def labelled_strings(docs: DataFrame, max_random: int = 5000) -> DataFrame:
     )
 
 
+def joined_styles(word: Column) -> Column:
+    """``word`` alone and joined to itself: ``WordWord``, ``word_word``, ``WORD_WORD``, ``word-word/word`` and rulers."""
+    lower, upper, title = F.lower(word), F.upper(word), F.initcap(word)
+    return F.array(
+        word, F.concat(title, title), F.concat_ws("_", lower, lower), F.concat_ws("_", upper, upper),
+        F.concat(lower, F.lit("-"), lower, F.lit("/"), lower, F.lit(RULERS)),
+    )
+
+
 def train(strings: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of neighbouring ASCII characters, random over ordinary.
 
     Two first-order Markov models with one added to each count; the driver
     gets a row for each pair and label at most.  Words recur, so each is taken
-    apart once and its pairs count as often as the word.
+    apart once and its pairs count as often as the word.  Ordinary words also
+    count as identifiers join them, which running text seldom shows.
     """
     values = strings.where("length(value) > 1").groupBy("secret", "value").agg(F.count("*").alias("n"))
+    styles = F.when(F.col("secret") == 0, joined_styles(F.col("value"))).otherwise(F.array("value"))
+    values = values.select("secret", F.explode(styles).alias("value"), "n")
     pairs = values.select("secret", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("i"), "value", "n")
     counts = np.ones((2, 128, 128))
     two = F.substring(F.col("value"), F.col("i"), F.lit(2))
