@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.catalog import all_facts, previous_and_last, seeded_layout, succeeded_runs
+from orbitlake.operators.compare import changed_keys
 from orbitlake.operators.merge import Condition, insert_in_order
-from orbitlake.plans import audits, cycle, upkeep
+from orbitlake.plans import audits, cycle, feed_changes, objects, upkeep
 from orbitlake.plans.catch_up import apply_runs, catch_up
 from orbitlake.plans.history import replay_history
-from orbitlake.plans.stages import OBJECT_COLUMNS, ORIGIN, build_fact
+from orbitlake.plans.stages import GOLD_KEYS, OBJECT_COLUMNS, ORIGIN, build_fact
 from orbitlake.session import scratch_dir
 from orbitlake.sources.landed import Landed, raw_feed_entries
 from orbitlake.sources.live import Service
@@ -52,8 +53,8 @@ def bronze_load_live(spark: SparkSession, landed: Landed, service: Service) -> D
         stored = replay_history(landed, prev.run_id, materialize=False).bronze_objects
         write_table(stored, version_path(layout.bronze_objects, cycle.run_label(prev.run_id)), "overwrite")
     cycle.load_live_objects(spark, landed, layout, last.run_id, service)
-    objects = read_latest(spark, layout.bronze_objects, cycle.bronze_object_schema(landed))
-    return objects.select(*OBJECT_COLUMNS, (F.col("run_id") == F.lit(last.run_id)).alias("fetched_now"))
+    stored = read_latest(spark, layout.bronze_objects, cycle.bronze_object_schema(landed))
+    return stored.select(*OBJECT_COLUMNS, (F.col("run_id") == F.lit(last.run_id)).alias("fetched_now"))
 
 
 def half_way(spark: SparkSession, landed: Landed, name: str) -> tuple[cycle.Layout, int]:
@@ -117,3 +118,41 @@ def closest_approaches_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten closest approaches of each week of the month."""
     history = replay_history(Landed.load(spark, base_dir))
     return audits.closest_approaches(history.gold, history.silver_objects)
+
+
+def compare_generations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys whose gold rows differ between the stored table and one rebuilt from bronze."""
+    landed = Landed.load(spark, base_dir)
+    layout = full_history(spark, landed, "compare_generations")
+    rebuilt = upkeep.rebuild_from_bronze(spark, landed.specs, layout, upkeep.generation(layout.root, "2"))
+    return changed_keys(scan_table(spark, layout.gold, rebuilt.schema), rebuilt, GOLD_KEYS)
+
+
+def load_late_pages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold rows from feed pages that landed after their run, added to tables stored without them."""
+    landed = Landed.load(spark, base_dir)
+    in_time = feed_changes.without_pages(landed, feed_changes.late_pages(landed))
+    return feed_changes.load_late_pages(spark, landed, full_history(spark, in_time, "load_late_pages"))
+
+
+def withdraw_approaches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gold rows removed because a later run no longer lists their approach."""
+    landed = Landed.load(spark, base_dir)
+    return feed_changes.withdraw_approaches(spark, landed, full_history(spark, landed, "withdraw_approaches"))
+
+
+def object_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each object: the latest run added to the stored history of those before."""
+    landed = Landed.load(spark, base_dir)
+    root = scratch_dir(spark, "object_history")
+    before, last = previous_and_last(landed)
+    if before is not None:
+        objects.extend_object_history(spark, landed, root, before.run_id)
+    return objects.extend_object_history(spark, landed, root, last.run_id)
+
+
+def object_outlook_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last and next approach to Earth of every object, seen from the date of the latest run."""
+    landed = Landed.load(spark, base_dir)
+    today = max(run.run_date for run in succeeded_runs(landed))
+    return objects.object_outlook(landed, today)
