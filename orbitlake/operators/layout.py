@@ -10,14 +10,13 @@ partition folder together until they reach a target size.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.operators.columns import quote
-from orbitlake.sources.tables import file_sizes, scan_table, write_table
+from orbitlake.sources.tables import file_sizes, folder_sizes, scan_table, write_table
 
 
 def clustering_bounds(df: DataFrame, column: str, buckets: int = 16, accuracy: int = 10000) -> DataFrame:
@@ -96,15 +95,12 @@ def compact_table(
     than before, and a large one is spread over several tasks.
     """
     df = scan_table(spark, source, schema)
-    sizes = file_sizes(spark, source)
-    files = max(1, -(-sum(sizes.values()) // target_file_bytes))
+    folders = folder_sizes(spark, source).agg(F.count("*").alias("n"), F.sum("bytes").alias("all"), F.max("bytes").alias("most")).first()
+    files = max(1, -(-(folders["all"] or 0) // target_file_bytes))
     if partition_by:
-        folders = Counter()
-        for path, size in sizes.items():
-            folders[path.rsplit("/", 1)[0]] += size
-        pieces = -(-max(folders.values(), default=1) // target_file_bytes)
+        pieces = -(-(folders.most or 0) // target_file_bytes)
         piece = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(max(1, pieces)))
-        tasks = max(files, min(len(folders), spark.sparkContext.defaultParallelism), 1)
+        tasks = max(files, min(folders.n, spark.sparkContext.defaultParallelism), 1)
         out = df.withColumn("__piece", piece).repartition(tasks, *[quote(p) for p in partition_by], "__piece").drop("__piece")
     else:
         out = df.coalesce(files)

@@ -1,6 +1,7 @@
 """Layout jobs keep rows and improve layout; sketches stay within their bounds."""
 
 import os
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -8,7 +9,7 @@ import pyspark.sql.functions as F
 
 from orbitlake import catalog
 from orbitlake.operators import layout
-from orbitlake.sources.tables import count_files, scan_table, write_table
+from orbitlake.sources.tables import count_files, file_sizes, folder_sizes, rows_per_file, scan_table, write_table
 
 
 def test_clustering_bounds_within_one_percent_of_rank(spark, data_root):
@@ -78,6 +79,18 @@ def test_compact_table_keeps_rows_and_reduces_files(spark, tmp_path):
     assert after < before and after >= 5
 
 
+def test_file_count_stays_as_partitions_grow(spark, tmp_path):
+    for n in (100, 5000):
+        df = spark.range(n).select((F.col("id") % 5).alias("p"), F.col("id").alias("v"))
+        path = str(tmp_path / str(n))
+        write_table(df, path, "overwrite", ["p"], max_records_per_file=rows_per_file(df, "p", files=4, least=5))
+        assert count_files(spark, path) == 20
+        want = Counter()
+        for file, size in file_sizes(spark, path).items():
+            want[file.rsplit("/", 1)[0]] += size
+        assert {r.folder: r.bytes for r in folder_sizes(spark, path).collect()} == want
+
+
 def test_write_modes(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, d string")
     path = str(tmp_path / "t")
