@@ -10,12 +10,10 @@ combine those of its words.
 from __future__ import annotations
 
 import heapq
-import zlib
 from array import array
 from bisect import insort
 from itertools import count
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,8 +86,12 @@ class Segmenter:
                 ids.append(piece)
         return tuple(ids)
 
-    def _best_two(self, marked: str) -> tuple[bytes, float, float]:
-        """The best ids as bytes, their score, and how far the second best is behind.
+    def _spells(self, ids: tuple[int, ...], marked: str) -> bool:
+        """Whether decoding ``ids`` gives the word again."""
+        return b"".join(map(self.written.__getitem__, ids)) == marked.replace(SPACE, " ").encode("utf-8", "replace")
+
+    def _best_two(self, marked: str) -> tuple[bytes, float, float, bool]:
+        """The best ids as bytes, their score, how far the second best is behind, and whether the best spell the word.
 
         Parts that no piece reaches across are looked up by themselves, as
         they recur more often than whole words.
@@ -97,45 +99,51 @@ class Segmenter:
         parts = self.pieces.parts(marked)
         if len(parts) > 1:
             known = [self.words[part[1:]] if part[0] == SPACE else self.inner[part] for part in parts]
-            ids, scores, behind = zip(*known, strict=True)
-            return b"".join(ids), sum(scores), min(behind)
+            ids, scores, behind, spelled = zip(*known, strict=True)
+            return b"".join(ids), sum(scores), min(behind), all(spelled)
         [(score, best)], second = self.search(marked, 1)
-        return array("I", best).tobytes(), score, score - second
+        return array("I", best).tobytes(), score, score - second, self._spells(best, marked)
 
     def encode(self, text: str | None) -> tuple[bytes, float, float]:
         """The best ids of a text as little-endian 32-bit integers, its score, and the second best's deficit."""
         if not text:
             return b"", 0.0, float("inf")
-        ids, scores, behind = zip(*map(self.words.__getitem__, self.pieces.split(text)), strict=True)
+        ids, scores, behind, _ = zip(*map(self.words.__getitem__, self.pieces.split(text)), strict=True)
         return b"".join(ids), sum(scores), min(behind)
 
     def n_best(self, text: str | None, n: int) -> list[tuple[float, bytes]]:
-        """Up to ``n`` segmentations of a text, best first, as score and ids in bytes; earlier words differ first in ties.
+        """Up to ``n`` segmentations of a text, best first, as score and ids in bytes; earlier words differ first in ties."""
+        return [(score, ids) for score, ids, _ in self.n_best_checked(text, n)]
+
+    def n_best_checked(self, text: str | None, n: int) -> list[tuple[float, bytes, bool]]:
+        """:func:`n_best`, each with whether decoding it gives the text again.
 
         A segmentation among the n best departs from the best one only in
         words whose second choice is among the n - 1 least costly.
         """
         words = self.pieces.split(text) if text else []
         if not words:
-            return [(0.0, b"")]
-        ids, scores, behind = map(list, zip(*map(self.words.__getitem__, words), strict=True))
+            return [(0.0, b"", not text)]
+        ids, scores, behind, spelled = map(list, zip(*map(self.words.__getitem__, words), strict=True))
         open_ = sorted(heapq.nsmallest(n - 1, range(len(words)), key=lambda i: (behind[i], i)))
         options = [self.choices[words[i], n] for i in open_]
         combined: list[tuple[float, tuple[int, ...]]] = [(0.0, ())]  # what is lost, and each open word's choice
         for choices in options:
             order = count()
-            sums = [(lost + choices[0][0] - score, next(order), (*taken, k)) for lost, taken in combined for k, (score, _) in enumerate(choices)]
+            sums = [(lost + choices[0][0] - score, next(order), (*taken, k)) for lost, taken in combined for k, (score, *_) in enumerate(choices)]
             combined = [(lost, taken) for lost, _, taken in heapq.nsmallest(n, sums)]
+        same = " ".join(words).replace(SPACE, " ") == text
         found = []
         for _, taken in combined:
             for i, choices, k in zip(open_, options, taken, strict=True):
-                scores[i], ids[i] = choices[k]
-            found.append((sum(scores), b"".join(ids)))
+                scores[i], ids[i], spelled[i] = choices[k]
+            found.append((sum(scores), b"".join(ids), same and all(spelled)))
         return sorted(found, key=lambda each: -each[0])
 
-    def _options(self, word: str, n: int) -> list[tuple[float, bytes]]:
-        """The n best segmentations of a word."""
-        return [(score, array("I", ids).tobytes()) for score, ids in self.search(SPACE + word, n)[0]]
+    def _options(self, word: str, n: int) -> list[tuple[float, bytes, bool]]:
+        """The n best segmentations of a word, each with whether it spells the word."""
+        marked = SPACE + word
+        return [(score, array("I", ids).tobytes(), self._spells(ids, marked)) for score, ids in self.search(marked, n)[0]]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids, without the space that encoding puts before it."""
@@ -143,27 +151,24 @@ class Segmenter:
 
 
 def encode_documents(docs: DataFrame, model: bytes, n: int = 5) -> DataFrame:
-    """The ``n`` best segmentations of every row's whole text, in digest form.
+    """The ``n`` best segmentations of every row's whole text.
 
-    Returns ``doc_id, rank, score, n_pieces, ids_crc32, round_trip``, a row for
-    each segmentation: rank 1 is the best, and ``round_trip`` tells whether
-    decoding gives the text again.  A text with fewer segmentations has fewer
+    Returns ``doc_id, rank, score, ids, round_trip``, a row for each
+    segmentation: rank 1 is the best, ``ids`` are its piece ids as little-endian
+    32-bit integers, and ``round_trip`` tells whether decoding gives the text again.  A text with fewer segmentations has fewer
     rows; a null or empty one has a single segmentation without pieces.
     Repeated rows and null ids stay; other columns are ignored.
     """
     segmenter: list[Segmenter] = []
 
-    @F.pandas_udf("array<struct<rank: int, score: double, n_pieces: long, ids_crc32: long, round_trip: boolean>>")
+    @F.pandas_udf("array<struct<rank: int, score: double, ids: binary, round_trip: boolean>>")
     def of(texts: pd.Series) -> pd.Series:
         if not segmenter:
             segmenter.append(Segmenter(model))
         rows = []
         for text in texts:
-            found = []
-            for rank, (score, ids) in enumerate(segmenter[0].n_best(text, n), 1):
-                same = segmenter[0].decode(np.frombuffer(ids, "<u4").tolist()) == (text or "")
-                found.append({"rank": rank, "score": score, "n_pieces": len(ids) // 4, "ids_crc32": zlib.crc32(ids), "round_trip": same})
-            rows.append(found)
+            found = enumerate(segmenter[0].n_best_checked(text, n), 1)
+            rows.append([{"rank": rank, "score": score, "ids": ids, "round_trip": same} for rank, (score, ids, same) in found])
         return pd.Series(rows, dtype=object)
 
     return docs.select("doc_id", F.explode(of("text")).alias("s")).select("doc_id", "s.*")

@@ -91,7 +91,8 @@ def test_documents_get_their_n_best_segmentations(spark):
     got = defaultdict(list)
     for r in segmentation.encode_documents(docs, queries.piece_model()).orderBy("doc_id", "rank").collect():
         assert r.round_trip
-        got[r.doc_id].append((r["rank"], r.score, r.n_pieces, r.ids_crc32))
+        assert segmenter.decode(np.frombuffer(r.ids, "<u4").tolist()) == (TEXTS[r.doc_id] or "")
+        got[r.doc_id].append((r["rank"], r.score, len(r.ids) // 4, zlib.crc32(r.ids)))
     for i, text in enumerate(TEXTS):
         ranks, scores, sizes, checksums = zip(*got[i], strict=True)
         best = segmenter.encode(text)[0]
