@@ -2,8 +2,10 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
 from orbitlake import catalog
+from orbitlake.plans.history import SLICES, keep_first_batch, replay_history
 from orbitlake.plans.stages import build_fact
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.tables import scan_batch, scan_table, write_table
@@ -30,3 +32,25 @@ def test_no_python_worker_in_batch_jobs(spark, small_dir, name):
     plan = plan_text(getattr(catalog, f"{name}_job")(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_a_replay_shuffles_the_feed_once(spark, data_root):
+    landed = Landed.load(spark, f"{data_root}/sf0.1")
+    rows = replay_history(landed, materialize=False).bronze_rows
+    plan = plan_text(rows)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_replayed_partitions_come_from_few_tasks(spark):
+    # every key is in all four batches, every tenth row has none
+    rows = spark.range(4000).select(
+        (F.col("id") % 1000 % 8).alias("part"),
+        F.when(F.col("id") % 10 > 0, F.col("id") % 1000).alias("key"),
+        F.floor(F.col("id") / 1000).alias("batch"),
+    )
+    rows = rows.withColumn("part", F.when(F.col("key").isNotNull(), F.col("part")))
+    first = keep_first_batch(rows, ["key"], "batch", ["part"])
+    assert first.columns == rows.columns
+    assert sorted(map(str, first.collect())) == sorted(map(str, keep_first_batch(rows, ["key"], "batch").collect()))
+    tasks = first.withColumn("task", F.spark_partition_id()).groupBy("part").agg(F.count_distinct("task"))
+    assert first.count() == 900 + 400 and all(n <= SLICES for _, n in tasks.collect())
