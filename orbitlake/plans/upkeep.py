@@ -127,12 +127,13 @@ def rebuild_from_bronze(spark: SparkSession, specs: DataFrame, bronze: cycle.Lay
     checked = conform_checked(facts, load_spec(specs, FACT_TABLE), rename_preset(FACT_TABLE), keep=ORIGIN)
     write_table(checked.where(F.col("problem").isNotNull()), f"{target.fact_quarantine}/run={label}", "overwrite")
     good = checked.where(F.col("problem").isNull()).drop("problem")
-    write_table(keep_first_batch(good, FACT_KEYS, STAMP), target.silver_fact, "overwrite", PARTITIONS, sort_by=["run_id"])
+    silver = keep_first_batch(good, FACT_KEYS, STAMP, PARTITIONS)
+    write_table(silver, target.silver_fact, "overwrite", PARTITIONS, rebalance=False, sort_by=["run_id"])
 
     spec = load_spec(specs, GOLD_TABLE)
     batch = with_count_per_date(with_date_parts(scan_table(spark, target.silver_fact, good.schema)), batch=[STAMP])
     stored = scan_table(spark, version_path(target.silver_objects, label), objects.schema)
     joined = batch.join(object_side(stored, batch, spec), OBJECT_KEY)
-    gold = keep_first_batch(gold_columns(joined, spec, keep=[*ORIGIN, STAMP]), GOLD_KEYS, STAMP).drop(STAMP)
-    write_table(gold, target.gold, "overwrite", PARTITIONS, sort_by=["run_id"])
+    gold = keep_first_batch(gold_columns(joined, spec, keep=[*ORIGIN, STAMP]), GOLD_KEYS, STAMP, PARTITIONS).drop(STAMP)
+    write_table(gold, target.gold, "overwrite", PARTITIONS, rebalance=False, sort_by=["run_id"])
     return scan_table(spark, target.gold, gold.schema).drop(*ORIGIN)
