@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlake.operators.columns import quote
-from orbitlake.sources.tables import file_sizes, folder_sizes, scan_table, write_table
+from orbitlake.sources.tables import folder_sizes, scan_table, write_table
 
 
 def clustering_bounds(df: DataFrame, column: str, buckets: int = 16, accuracy: int = 10000) -> DataFrame:
@@ -73,7 +73,8 @@ def cluster_table(
     """
     df = scan_table(spark, source, schema)
     parts = [quote(p) for p in partition_by]
-    n = max(spark.sparkContext.defaultParallelism, -(-sum(file_sizes(spark, source).values()) // target_file_bytes))
+    size = folder_sizes(spark, source).agg(F.sum("bytes")).first()[0] or 0
+    n = max(spark.sparkContext.defaultParallelism, -(-size // target_file_bytes))
     contents = F.xxhash64(*[quote(c) for c in df.columns])
     out = df.repartitionByRange(n, *parts, quote(key), contents).sortWithinPartitions(*parts, quote(key))
     write_table(out, target, "overwrite", list(partition_by), rebalance=False)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orbitlake.operators.layout import compact_table
-from orbitlake.sources.tables import count_files, latest_version, subfolders, version_path
+from orbitlake.sources.tables import latest_version, subfolders, version_path
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +51,10 @@ def find_tables(spark: SparkSession, layer_folder: str) -> list[StoredTable]:
     return tables
 
 
-def _schema(spark: SparkSession, table: StoredTable) -> T.StructType:
+def _schema(stored: DataFrame, table: StoredTable) -> T.StructType:
     """The table's schema with partition values as their text, which is thus kept exactly."""
-    fields = spark.read.parquet(table.path).schema.fields
     text = T.StringType()
-    return T.StructType([T.StructField(f.name, text) if f.name in table.partition_by else f for f in fields])
+    return T.StructType([T.StructField(f.name, text) if f.name in table.partition_by else f for f in stored.schema.fields])
 
 
 def compact_layers(spark: SparkSession, layer_folders: Sequence[str], target: str) -> DataFrame:
@@ -71,8 +70,9 @@ def compact_layers(spark: SparkSession, layer_folders: Sequence[str], target: st
             if table.version is not None:
                 new = version_path(new, table.version)
             try:
-                done = compact_table(spark, table.path, new, table.partition_by, schema=_schema(spark, table))
-                files = count_files(spark, table.path), count_files(spark, new)
+                stored = spark.read.parquet(table.path)
+                done = compact_table(spark, table.path, new, table.partition_by, schema=_schema(stored, table))
+                files = len(stored.inputFiles()), len(done.inputFiles())  # both are listed already
                 report.append((table.layer, table.name, "compacted", done.count(), *files))
             except Exception:  # whatever is wrong with one table, the others are still compacted
                 log.exception("table %s of layer %s can't be compacted", table.name, table.layer)

@@ -9,6 +9,7 @@ import pyspark.sql.functions as F
 
 from orbitlake import catalog
 from orbitlake.operators import layout
+from orbitlake.sources import tables
 from orbitlake.sources.tables import count_files, file_sizes, folder_sizes, rows_per_file, scan_table, write_table
 
 
@@ -91,6 +92,15 @@ def test_file_count_stays_as_partitions_grow(spark, tmp_path):
         assert {r.folder: r.bytes for r in folder_sizes(spark, path).collect()} == want
 
 
+def test_files_are_counted_without_walking_them_here(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    write_table(spark.range(40).selectExpr("id % 4 AS p", "id AS v"), path, "overwrite", ["p"], max_records_per_file=5)
+    assert len(file_sizes(spark, path)) == 8
+    monkeypatch.setattr(tables, "file_sizes", None)
+    assert count_files(spark, path) == 8
+    assert count_files(spark, str(tmp_path / "absent")) == 0
+
+
 def test_write_modes(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, d string")
     path = str(tmp_path / "t")
