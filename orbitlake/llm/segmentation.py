@@ -12,26 +12,30 @@ from __future__ import annotations
 import heapq
 from array import array
 from bisect import insort
+from collections.abc import Iterable, Iterator
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orbitlake.llm.memo import Memo
 from orbitlake.llm.pieces import SPACE, Pieces
 
 Segmentation = tuple[float, tuple[int, ...]]
 
+#: A task hands over its segmentations whenever their ids reach so many bytes.
+BATCH_BYTES = 4 << 20
+
 
 class Segmenter:
     """Encoder and decoder; ``model`` holds the bytes of a SentencePiece file."""
 
     def __init__(self, model: bytes):
         self.pieces = Pieces(model)
-        self.words = Memo(lambda word: self._best_two(SPACE + word), capacity=1_000_000)
+        self.words = Memo(lambda word: self._best_two(SPACE + word), capacity=300_000)
         self.inner = Memo(self._best_two, capacity=100_000)
-        self.choices = Memo(lambda key: self._options(*key), capacity=200_000)
+        self.choices = Memo(lambda key: self._options(*key), capacity=30_000)
         self.written = [piece.replace(SPACE, " ").encode() for piece in self.pieces.text]
         for byte, i in self.pieces.bytes.items():
             self.written[i] = bytes([byte])
@@ -159,16 +163,28 @@ def encode_documents(docs: DataFrame, model: bytes, n: int = 5) -> DataFrame:
     rows; a null or empty one has a single segmentation without pieces.
     Repeated rows and null ids stay; other columns are ignored.
     """
-    segmenter: list[Segmenter] = []
-
-    @F.pandas_udf("array<struct<rank: int, score: double, ids: binary, round_trip: boolean>>")
-    def of(texts: pd.Series) -> pd.Series:
-        if not segmenter:
-            segmenter.append(Segmenter(model))
-        rows = []
-        for text in texts:
-            found = enumerate(segmenter[0].n_best_checked(text, n), 1)
-            rows.append([{"rank": rank, "score": score, "ids": ids, "round_trip": same} for rank, (score, ids, same) in found])
-        return pd.Series(rows, dtype=object)
-
-    return docs.select("doc_id", F.explode(of("text")).alias("s")).select("doc_id", "s.*")
+    found = T._parse_datatype_string("rank int, score double, ids binary, round_trip boolean")
+    schema = T.StructType([docs.schema["doc_id"], *found.fields])
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: segment_batches(batches, Segmenter(model), n), schema)
+
+
+def segment_batches(batches: Iterable[pa.RecordBatch], segmenter: Segmenter, n: int) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`encode_documents` for batches of ids and texts, in parts of about ``BATCH_BYTES``."""
+    for batch in batches:
+        doc_ids, texts = batch.columns
+        first, held, found = 0, 0, []
+        for i, text in enumerate(texts, 1):
+            found.append(segmenter.n_best_checked(text.as_py(), n))
+            held += sum(len(ids) for _, ids, _ in found[-1])
+            if held >= BATCH_BYTES or i == len(texts):
+                yield _rows(doc_ids.slice(first, len(found)), found)
+                first, held, found = i, 0, []
+
+
+def _rows(doc_ids: pa.Array, found: list[list[tuple[float, bytes, bool]]]) -> pa.RecordBatch:
+    """A row for each segmentation of each document."""
+    document = pa.array([i for i, best in enumerate(found) for _ in best], pa.int32())
+    rank = pa.array([k for best in found for k in range(1, len(best) + 1)], pa.int32())
+    score, ids, same = zip(*(each for best in found for each in best), strict=True)
+    columns = [doc_ids.take(document), rank, pa.array(score, pa.float64()), pa.array(ids, pa.binary()), pa.array(same, pa.bool_())]
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "rank", "score", "ids", "round_trip"])

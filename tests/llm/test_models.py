@@ -8,6 +8,7 @@ from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -86,6 +87,17 @@ def test_n_best_equals_all_segmentations():
         assert len({i for _, i in got}) == 6
 
 
+def test_segmentations_are_handed_over_in_small_parts(monkeypatch):
+    monkeypatch.setattr(segmentation, "BATCH_BYTES", 2000)
+    texts = ["some words of a text", None, ""] * 50
+    batch = pa.RecordBatch.from_arrays([pa.array(range(150)), pa.array(texts)], ["doc_id", "text"])
+    segmenter = segmentation.Segmenter(queries.piece_model())
+    parts = list(segmentation.segment_batches([batch], segmenter, 5))
+    assert len(parts) > 3 and all(sum(map(len, part["ids"].to_pylist())) < 2500 for part in parts)
+    got = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+    assert got == [(i, k, *found) for i, text in enumerate(texts) for k, found in enumerate(segmenter.n_best_checked(text, 5), 1)]
+
+
 def test_documents_get_their_n_best_segmentations(spark):
     segmenter, docs = segmentation.Segmenter(queries.piece_model()), documents(spark, TEXTS)
     got = defaultdict(list)
