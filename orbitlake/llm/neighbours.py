@@ -3,7 +3,7 @@
 Each vector is rotated at random and kept as the signs of its coordinates.  The
 inner product of a query with such a code, divided by a correction scalar,
 estimates the true one, and the error is bounded with high probability.  Only
-vectors whose upper bound reaches the nearest found so far are computed exactly.
+vectors whose upper bound reaches the nearest found so far are compared exactly.
 
 A coarse partition stands in front of the codes.  Its centres come from a bounded
 sample, every vector is assigned to one cell, and a query visits the cells nearest
@@ -76,18 +76,28 @@ def _nearest_in_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> Iter
     points = np.stack(queries["embedding"].to_numpy()).astype(float)
     turn = rotation(vectors.shape[1])
     code = encode(vectors, turn)
+    longest = code[1].max()
     for first in range(0, len(points), 256):
         part = points[first : first + 256]
         guesses, errors = estimate(part, code, turn)
-        for query_id, point, guess, error in zip(queries["vec_id"].iloc[first : first + 256], part, guesses, errors, strict=True):
-            guess[ids == query_id] = -np.inf
-            n = min(k, int((guess > -np.inf).sum()))
+        products = part @ vectors.T
+        for query_id, point, guess, error, product in zip(
+            queries["vec_id"].iloc[first : first + 256], part, guesses, errors, products, strict=True
+        ):
+            own = np.searchsorted(ids, query_id)
+            n = min(k, len(ids))
+            if own < len(ids) and ids[own] == query_id:
+                guess[own] = -np.inf
+                n = min(k, len(ids) - 1)
             if not n:
                 continue
             likely = np.argpartition(-guess, n - 1)[:n]
-            reach = exact_products(point, vectors[likely]).min()
-            chosen = np.flatnonzero(guess + error >= reach)
-            chosen = np.union1d(chosen, likely)
+            possible = guess + error >= product[likely].min()
+            possible[likely] = True
+            chosen = np.flatnonzero(possible)
+            close = product[chosen]
+            slack = 1e-12 * len(point) * np.linalg.norm(point) * longest  # more than two orders of summing differ by
+            chosen = chosen[close >= np.partition(close, -n)[-n] - slack]
             scores = exact_products(point, vectors[chosen])
             for i in np.lexsort((ids[chosen], -scores))[:n]:
                 yield int(query_id), int(ids[chosen[i]]), float(scores[i])

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +54,16 @@ def test_few_and_odd_vectors(spark):
     large = search(spark, [[3e38] * 4, [2e38] * 4, [-3e38] * 4, [1, 0, 0, 0], [1, 2, 3]], [0, 1, 2, 3, 20])
     assert [i for _, i, _ in large[0]] == [1, 3, 2] and 20 not in large
     assert [i for _, i, _ in search(spark, [[1, 1]] * 3, [20, 20, 5])[20]] == [5]
+
+
+def test_few_products_are_summed_in_order(monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.standard_normal((3000, 64))
+    points[50:60] = points[7]
+    rows = pd.DataFrame({"vec_id": range(3000), "embedding": list(points)})
+    want = [(q, i, neighbours.exact_products(points[q], points[[i]])[0]) for q in range(0, 3000, 500) for i in nearest(points, q)]
+    summed = []
+    in_order = neighbours.exact_products
+    monkeypatch.setattr(neighbours, "exact_products", lambda q, v: summed.append(len(v)) or in_order(q, v))
+    assert list(neighbours._nearest_in_block(rows[::500], rows, 20)) == want
+    assert max(summed) < 40
