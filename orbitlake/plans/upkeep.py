@@ -131,7 +131,8 @@ def rebuild_from_bronze(spark: SparkSession, specs: DataFrame, bronze: cycle.Lay
     write_table(silver, target.silver_fact, "overwrite", PARTITIONS, rebalance=False, sort_by=["run_id"])
 
     spec = load_spec(specs, GOLD_TABLE)
-    batch = with_count_per_date(with_date_parts(scan_table(spark, target.silver_fact, good.schema)), batch=[STAMP])
+    dated = with_date_parts(scan_table(spark, target.silver_fact, good.schema))
+    batch = with_count_per_date(dated, batch=[STAMP], store=True)
     stored = scan_table(spark, version_path(target.silver_objects, label), objects.schema)
     joined = batch.join(object_side(stored, batch, spec), OBJECT_KEY)
     gold = keep_first_batch(gold_columns(joined, spec, keep=[*ORIGIN, STAMP]), GOLD_KEYS, STAMP, PARTITIONS).drop(STAMP)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitlake import catalog
-from orbitlake.plans.history import SLICES, keep_first_batch, replay_history
+from orbitlake.plans.history import SLICES, keep_first_batch, replay_history, with_object_as_of
 from orbitlake.plans.stages import build_fact
 from orbitlake.sources.landed import Landed, run_entries
 from orbitlake.sources.tables import scan_batch, scan_table, write_table
@@ -54,3 +54,23 @@ def test_replayed_partitions_come_from_few_tasks(spark):
     assert sorted(map(str, first.collect())) == sorted(map(str, keep_first_batch(rows, ["key"], "batch").collect()))
     tasks = first.withColumn("task", F.spark_partition_id()).groupBy("part").agg(F.count_distinct("task"))
     assert first.count() == 900 + 400 and all(n <= SLICES for _, n in tasks.collect())
+
+
+def test_lookup_answers_are_stored_as_they_are_parsed(spark, data_root):
+    landed = Landed.load(spark, f"{data_root}/sf0.1")
+    assert "Exchange hashpartitioning" not in plan_text(replay_history(landed, materialize=False).lookup_quarantine)
+
+
+def test_facts_meet_the_latest_version_of_their_object(spark):
+    facts = spark.createDataFrame([(1, 2), (1, 5), (1, 5), (1, 9), (2, 1), (3, 9), (None, 9)], "id int, run int")
+    versions = spark.createDataFrame([(1, "c", 6), (1, "a", 3), (1, None, 5), (2, "b", 2), (None, "n", 1)], "id int, name string, v int")
+    found = with_object_as_of(facts, versions, "id", "run", "v")
+    assert found.columns == ["id", "run", "name"]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 5, None), (1, 5, None), (1, 9, "c")]
+    spread = found.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(with_object_as_of(facts, versions, "id", "run", "v"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", spread)
+    assert plan.count("Exchange hashpartitioning") == 2
