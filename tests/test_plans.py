@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from orbitlake import catalog
+from orbitlake.plans.cycle import append_missing
 from orbitlake.plans.history import SLICES, keep_first_batch, replay_history, with_object_as_of
 from orbitlake.plans.stages import build_fact
 from orbitlake.sources.landed import Landed, run_entries
-from orbitlake.sources.tables import scan_batch, scan_table, write_table
+from orbitlake.sources.tables import data_files, scan_batch, scan_table, write_table
 
 
 def plan_text(df):
@@ -74,3 +75,16 @@ def test_facts_meet_the_latest_version_of_their_object(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", spread)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_gathered_rows_are_appended_from_their_tasks(spark, tmp_path):
+    path = str(tmp_path / "facts")
+    rows = spark.range(0, 40, 1, 4).selectExpr(
+        "id AS entry_id", "0 AS element_position", "id div 20 AS run_id", "2024 AS year", "1 AS month", "2 AS week"
+    )
+    first, second = rows.where("run_id = 0"), rows.where("run_id = 1")
+    append_missing(spark, first, path, 0, gathered=True)
+    append_missing(spark, second.where("entry_id < 35"), path, 1, gathered=True)
+    assert len(data_files(spark, path)) == 4
+    append_missing(spark, second, path, 1, gathered=True)  # the attempt before stopped halfway
+    assert sorted(r.entry_id for r in scan_table(spark, path, rows.schema).collect()) == list(range(40))
